@@ -39,18 +39,27 @@ def read_fee_codes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def create_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """Make sure a raw table exists at ``path``; an existing table is left as it is.
+    """Make sure a raw table exists at ``path``; existing rows are left as they are.
 
-    The empty table is readable at once through :func:`read_raw_events`,
-    because reads always carry the schema.
+    Appending zero rows creates the folder when it is missing and is a
+    no-op otherwise; the empty table is readable at once because reads
+    always carry the schema.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        spark.createDataFrame([], RAW_SCHEMA).write.mode("append").partitionBy("load_date").parquet(path)
+    spark.createDataFrame([], RAW_SCHEMA).write.mode("append").partitionBy("load_date").parquet(path)
     return read_raw_events(spark, path)
 
 
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by the partition column before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution split a partition value
+    that holds a large share of the rows and merge small ones, so each
+    output partition gets few, well-sized files instead of one file per
+    task and value.
+    """
+    return df.hint("rebalance", column)
+
+
 def raw_append(batch: DataFrame, path: str) -> None:
     """Append a typed batch to the raw table, partitioned by ``load_date``.
 
@@ -58,7 +67,7 @@ def raw_append(batch: DataFrame, path: str) -> None:
     a repeated append adds the rows again.  The file commit protocol makes
     the append all-or-nothing: a failing batch leaves the table unchanged.
     """
-    batch.select(*RAW_COLUMNS).write.mode("append").partitionBy("load_date").parquet(path)
+    clustered(batch.select(*RAW_COLUMNS), "load_date").write.mode("append").partitionBy("load_date").parquet(path)
 
 
 def table_replace(df: DataFrame, path: str) -> None:
@@ -72,4 +81,10 @@ def table_replace_partitioned(df: DataFrame, path: str, by: str = "load_date") -
     The write sets static partition overwrite for itself, so a session set
     to dynamic overwrite cannot leave stale partitions behind.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
+    (
+        clustered(df, by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(by)
+        .parquet(path)
+    )
