@@ -60,3 +60,56 @@ def position_in_group(
         (F.col("__offset") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"),
     )
     return numbered.drop("__bucket", "__offset")
+
+
+def percent_rank_by(
+    df: DataFrame,
+    value: str,
+    output: str,
+    descending: bool = False,
+    buckets: int = 1024,
+    relative_error: float = 0.001,
+) -> DataFrame:
+    """Add ``percent_rank`` of ``value`` over the whole DataFrame, computed without one global sort.
+
+    ``percent_rank() over (order by value)`` puts every row in a single
+    task.  Here equal values are counted once per value, the distinct
+    values are cut into about ``buckets`` ranges by approximate quantiles
+    (only the cut points reach the driver), the rows below each range are
+    summed over the few range totals, and each range is ranked on its own.
+    The result is exact: (rows with a smaller value) / (rows - 1), ties
+    sharing the lower rank, 0 for a single row; NULL values get NULL.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    key = F.col(value).cast("double")
+    keyed = F.when(F.lit(descending), -key).otherwise(key)
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(keyed.alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(counts.approxQuantile("__v", probs, relative_error))) if probs else []
+    splits = [float("-inf"), *[c for c in cuts if c not in (float("-inf"), float("inf"))], float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b").transform(counts)
+    totals = bucketed.groupBy("__b").agg(F.sum("__n").alias("__bn"))
+    before_bucket = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "__b",
+        F.coalesce(F.sum("__bn").over(before_bucket), F.lit(0)).alias("__off"),
+        F.sum("__bn").over(Window.partitionBy(F.lit(0))).alias("__total"),
+    )
+    before_value = Window.partitionBy("__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.join(offsets, "__b").select(
+        "__v",
+        (
+            F.col("__off") + F.coalesce(F.sum("__n").over(before_value), F.lit(0))
+        ).alias("__below"),
+        "__total",
+    )
+    pr = ranked.select(
+        "__v",
+        F.when(F.col("__total") > 1, F.col("__below") / (F.col("__total") - 1)).otherwise(F.lit(0.0)).alias(output),
+    )
+    return df.withColumn("__v", keyed).join(pr, "__v", "left").drop("__v")
