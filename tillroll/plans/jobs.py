@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,19 @@ def write_models(spark: SparkSession, raw: DataFrame, warehouse: str) -> dict[st
     """
     table_replace(staging.stg_events(raw), model_path(warehouse, "stg_events"))
     stg = read_model(spark, warehouse, "stg_events")
-    for name, df in marts.build_models(stg).items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         target = model_path(warehouse, name)
         if name in PARTITIONED_MODELS:
             table_replace_partitioned(df, target, "load_date")
         else:
             table_replace(df, target)
+
+    # The four marts only read staging, so their writes run as concurrent
+    # Spark jobs; any failure is raised here after all have finished.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, marts.build_models(stg).items()))
     return {name: read_model(spark, warehouse, name) for name in MODEL_ORDER}
 
 
