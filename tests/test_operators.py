@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import first_non_null_description, position_in_group
+from tillroll.operators import co_occurrence_counts, first_non_null_description, position_in_group
 from tillroll.operators.ranking import percent_rank_by
 from tillroll.plans import mining
 
@@ -55,3 +55,49 @@ def test_frequent_itemsets_match_brute_force(spark):
             if n >= threshold:
                 expected[combo] = n
     assert got == expected
+
+
+def _brute_force_pairs(rows):
+    members = {}
+    for g, i in rows:
+        if g is not None and i is not None:
+            members.setdefault(g, set()).add(i)
+    counts = {}
+    for items in members.values():
+        for a, b in itertools.combinations(sorted(items, key=lambda s: s.encode()), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    return counts
+
+
+def test_co_occurrence_counts_split_large_groups_exactly(spark):
+    rnd = random.Random(3)
+    catalogue = [f"P{n:03d}" for n in range(60)] + ["é-1", "Z", "z", "85123A", "85123a"]
+    rows = [(f"c{rnd.randint(0, 30)}", rnd.choice(catalogue)) for _ in range(500)]
+    # one hot group holding most of the catalogue, repeated rows and NULLs on both sides
+    rows += [("hot", code) for code in catalogue] * 2
+    rows += [(None, "P001"), ("c1", None), (None, None), ("solo", "P002")]
+    df = spark.createDataFrame(rows, "g string, i string")
+    expected = _brute_force_pairs(rows)
+    for block_items, batch in ((4, 7), (1000, 4_000_000)):
+        got = co_occurrence_counts(df, "g", "i", block_items=block_items, pairs_per_task=50, pairs_per_batch=batch)
+        assert {(r["item_a"], r["item_b"]): r["groups"] for r in got.collect()} == expected
+
+
+def test_similar_products_match_brute_force(spark):
+    import math
+
+    rnd = random.Random(8)
+    rows = [(f"c{rnd.randint(0, 40)}", f"S{rnd.randint(0, 25)}") for _ in range(300)] + [("c0", "S0")] * 3
+    buyers = spark.createDataFrame(rows, "customer_id string, stock_code string")
+    sets = {}
+    for c, p in rows:
+        sets.setdefault(p, set()).add(c)
+    expected = []
+    for a in sets:
+        scored = [(-len(sets[a] & sets[b]) / math.sqrt(len(sets[a]) * len(sets[b])), b) for b in sets if b != a]
+        top = sorted(s for s in scored if s[0] < 0)[:10]
+        expected += [(a, rank, b, -sim) for rank, (sim, b) in enumerate(top, 1)]
+    got = mining.similar_products(buyers).collect()
+    assert sorted((r["stock_code"], r["rank"], r["similar_code"]) for r in got) == sorted(e[:3] for e in expected)
+    by_key = {(r["stock_code"], r["rank"]): r["similarity"] for r in got}
+    assert all(math.isclose(by_key[e[:2]], e[3]) for e in expected)

@@ -2,12 +2,14 @@
 
 from .aggregate import distinct_rows, drop_null_keys, group_max, group_sum
 from .checks import check_not_null, check_unique, orphan_keys
+from .pairs import co_occurrence_counts
 from .dedup import dedup_latest, earliest_per_key, first_non_null_description
 from .ranking import position_in_group, top_n_per_group
 
 __all__ = [
     "check_not_null",
     "check_unique",
+    "co_occurrence_counts",
     "dedup_latest",
     "distinct_rows",
     "drop_null_keys",
