@@ -117,8 +117,15 @@ def customer_country_history(stg: DataFrame) -> DataFrame:
     """Customer country as validity intervals, a new version at each change of country.
 
     Repeated (customer, time, country) rows are collapsed first; a run of
-    equal rows never starts a version, so this changes nothing but the
-    amount of data each customer's window has to order.
+    equal rows never starts a version.  A customer's points are ordered
+    within hourly buckets (``partitionBy(customer, hour)``), so a customer
+    holding a large share of all lines is spread over as many tasks as it
+    has hours instead of one.  What crosses a bucket edge is carried by
+    one summary row per (customer, hour): its last country (the row
+    before the next bucket's first point) and its first version start
+    (the ``valid_to`` of the previous bucket's last version).  Only those
+    summaries are ordered per customer, and they number at most the
+    hours the data spans.
     """
     points = (
         stg.where(
@@ -126,15 +133,29 @@ def customer_country_history(stg: DataFrame) -> DataFrame:
         )
         .select("customer_id", "invoice_date", "country")
         .distinct()
+        .withColumn("__hour", F.date_trunc("hour", F.col("invoice_date")))
     )
-    by_time = Window.partitionBy("customer_id").orderBy("invoice_date", "country")
-    starts = points.withColumn("__previous", F.lag("country").over(by_time)).where(
-        F.col("__previous").isNull() | (F.col("__previous") != F.col("country"))
+    in_hour = Window.partitionBy("customer_id", "__hour").orderBy("invoice_date", "country")
+    by_hour = Window.partitionBy("customer_id").orderBy("__hour")
+    last_of_hour = points.groupBy("customer_id", "__hour").agg(
+        F.max(F.struct("invoice_date", "country"))["country"].alias("__last")
     )
-    versions = starts.select("customer_id", "country", F.col("invoice_date").alias("valid_from"))
-    next_version = Window.partitionBy("customer_id").orderBy("valid_from", "country")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(next_version)).withColumn(
-        "is_current", F.col("valid_to").isNull()
+    carried = last_of_hour.select("customer_id", "__hour", F.lag("__last").over(by_hour).alias("__carried"))
+    previous = F.coalesce(F.lag("country").over(in_hour), F.col("__carried"))
+    starts = (
+        points.join(carried, ["customer_id", "__hour"])
+        .withColumn("__previous", previous)
+        .where(F.col("__previous").isNull() | (F.col("__previous") != F.col("country")))
+        .select("customer_id", "country", F.col("invoice_date").alias("valid_from"), "__hour")
+    )
+    first_of_hour = starts.groupBy("customer_id", "__hour").agg(F.min("valid_from").alias("__first"))
+    following = first_of_hour.select("customer_id", "__hour", F.lead("__first").over(by_hour).alias("__following"))
+    version_order = Window.partitionBy("customer_id", "__hour").orderBy("valid_from", "country")
+    valid_to = F.coalesce(F.lead("valid_from").over(version_order), F.col("__following"))
+    return (
+        starts.join(following, ["customer_id", "__hour"])
+        .select("customer_id", "country", "valid_from", valid_to.alias("valid_to"))
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 
