@@ -101,3 +101,28 @@ def test_similar_products_match_brute_force(spark):
     assert sorted((r["stock_code"], r["rank"], r["similar_code"]) for r in got) == sorted(e[:3] for e in expected)
     by_key = {(r["stock_code"], r["rank"]): r["similarity"] for r in got}
     assert all(math.isclose(by_key[e[:2]], e[3]) for e in expected)
+
+
+def test_basket_pairs_match_brute_force_with_one_huge_basket(spark):
+    rnd = random.Random(21)
+    codes = [f"K{n}" for n in range(12)]
+    baskets = {f"i{n}": set(rnd.sample(codes, rnd.randint(1, 4))) for n in range(80)}
+    baskets["huge"] = set(codes)
+    rows = [(inv, code) for inv, items in baskets.items() for code in items]
+    rows += [("i1", next(iter(baskets["i1"])))] * 2 + [(None, "K1"), ("i2", None)]
+    got = {(r["item_a"], r["item_b"]): r for r in mining.basket_pairs(
+        spark.createDataFrame(rows, "invoice_no string, stock_code string"), min_share=0.05).collect()}
+    n = len(baskets)
+    threshold = max(int(-(-0.05 * n // 1)), 2)
+    single = {c: sum(c in b for b in baskets.values()) for c in codes}
+    expected = {}
+    for a, b in itertools.combinations(sorted(codes), 2):
+        both = sum(a in s and b in s for s in baskets.values())
+        if both >= threshold and single[a] >= threshold and single[b] >= threshold:
+            expected[(a, b)] = (both, both / n, both / single[a], both * n / (single[a] * single[b]))
+    assert set(got) == set(expected)
+    for key, (both, support, confidence, lift) in expected.items():
+        row = got[key]
+        assert row["baskets"] == both
+        assert abs(row["support"] - support) < 1e-12 and abs(row["confidence"] - confidence) < 1e-12
+        assert abs(row["lift"] - lift) < 1e-9
