@@ -1,7 +1,7 @@
 """Removing lines that repeat within and across documents, slightly changed ones too.
 
 Lines are compared by their words in lower case, so case, punctuation and spacing don't matter. Each line
-gets a 64-bit SimHash of its words. Cut into five blocks, two hashes that differ in at most three bits
+gets a 64-bit SimHash of its word pairs. Cut into five blocks, two hashes that differ in at most three bits
 agree on at least two blocks, so lines that share any two blocks meet. What their hashes connect is
 verified by edit similarity over words, and of each connected group the first occurrence stays.
 """
@@ -27,15 +27,25 @@ MOST_BITS = 3
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
 BUCKET_ROWS = 50_000  # larger groups are compared in blocks
 _ONE = np.uint64(1)
+_THREE_BITS = np.array([(n & 1) | (n & 2) << 20 | (n & 4) << 40 for n in range(8)], np.uint64)  # 21 bits apart
 
 
 def simhash(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each run of word hashes between ``bounds`` (none empty), each bit's majority among its words."""
+    """For each run of word hashes between ``bounds`` (none empty), each bit's majority among its word pairs.
+
+    Frequent words alone would make most long lines of a language alike.
+    """
     starts, counts = bounds[:-1], np.diff(bounds)
+    following = np.append(words[1:], _ONE)
+    following[bounds[1:] - 1] = _ONE
+    words = mix(words + following * np.uint64(0x9E3779B97F4A7C15))
     result = np.zeros(len(counts), np.uint64)
-    for bit in range(64):
-        votes = np.add.reduceat(((words >> np.uint64(bit)) & _ONE).astype(np.uint32), starts)
-        result |= (2 * votes.astype(np.int64) > counts).astype(np.uint64) << np.uint64(bit)
+    for first in range(0, 64, 3):  # the votes of three bits are counted in one number
+        three = _THREE_BITS[((words >> np.uint64(first)) & np.uint64(7)).astype(np.intp)]
+        votes = np.add.reduceat(three, starts)
+        for bit in range(first, min(first + 3, 64)):
+            own = (votes >> np.uint64(21 * (bit - first)) & np.uint64((1 << 21) - 1)).astype(np.int64)
+            result |= (2 * own > counts).astype(np.uint64) << np.uint64(bit)
     return result
 
 
