@@ -10,12 +10,12 @@ from tillroll.llm.quality import FEATURES, fit_positive_unlabelled, fit_quality,
 
 
 def test_held_out_documents_are_ranked_by_quality(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").dropDuplicates(["doc_id"])
     rows = document_quality(spark, folder).join(labels, "doc_id").where("held_out").toPandas()
     good, bad = rows[rows.quality == 1].score.values, rows[rows.quality == 0].score.values
-    assert (good[:, None] > bad).mean() > 0.9
-    assert (rows.predicted == rows.quality).mean() > 0.9
+    assert (good[:, None] > bad).mean() > 0.98
+    assert (rows.predicted == rows.quality).mean() > 0.95
 
 
 def test_positives_and_a_prior_suffice():

@@ -24,7 +24,8 @@ from tillroll.llm.words import shingles, slices, word_hashes
 
 FIT_ROWS = 40_000  # documents that the model is fitted to at most, about
 THRESHOLD = 0.7  # scores from here on are good
-BINS = 16
+QUANTILES = (0.01, 0.03, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 0.99)  # of each feature; finer at the ends, where bad text lies
+BINS = len(QUANTILES) + 1
 STEPS = 400
 _KINDS = ["lower", "upper", "digit", "space", "break", "stop", "comma", "symbol", "other", "inner"]
 FEATURES = [*_KINDS[:-1], "length", "words", "word_length", "repeated"]
@@ -95,7 +96,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     """
     prior = min(max(prior, 0.01), 0.99)
     both = np.concatenate([positive, unlabelled])
-    quantiles = np.quantile(both, np.arange(1, BINS) / BINS, axis=0).T if len(both) else np.zeros((len(FEATURES), BINS - 1))
+    quantiles = np.quantile(both, QUANTILES, axis=0).T if len(both) else np.zeros((len(FEATURES), BINS - 1))
     model = QualityModel(quantiles, np.zeros((len(FEATURES), BINS)), float(np.log(prior / (1 - prior))))
     if not len(positive) or not len(unlabelled):
         return model
@@ -114,7 +115,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
         risk_of_bad = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_good).mean()
         bad = slope(mixed, sure_mixed) - prior * slope(good, sure_good)
         gradient = prior * slope(good, sure_good - 1) + bad if risk_of_bad >= 0 else -bad
-        gradient[:-1] += 1e-3 * weights[:-1]
+        gradient[:-1] += 3e-3 * weights[:-1]
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
         weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return QualityModel(model.edges, weights[:-1].reshape(-1, BINS), float(weights[-1]))
