@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +141,17 @@ class BpeTokenizer:
         return pc.binary_join(lists, " ")
 
 
+@lru_cache(1)
+def _worker_tokenizer(path: str) -> BpeTokenizer:
+    return BpeTokenizer(path)
+
+
+@lru_cache(1)
+def _worker_encoder(path: str) -> TextEncoder:
+    """A Python worker keeps the pieces that it has encoded for its next tasks."""
+    return TextEncoder(_worker_tokenizer(path).encode_pieces)
+
+
 def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Ids between ``bounds`` as binary values of little-endian unsigned 32-bit integers."""
     data = np.ascontiguousarray(ids, "<u4")
@@ -165,7 +176,7 @@ def encode_text(text: Column | str, tokenizer: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(BpeTokenizer(tokenizer).encode_pieces)
+        encoder = _worker_encoder(tokenizer)
         yield from _by_slices(arrays, lambda texts: pack_ids(*encoder.encode(texts)))
 
     return encode(text)
@@ -176,7 +187,7 @@ def decode_ids(ids: Column | str, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = BpeTokenizer(tokenizer)
+        model = _worker_tokenizer(tokenizer)
 
         def texts(packed: pa.Array) -> pa.Array:
             packed = pc.fill_null(packed.cast(pa.large_binary()), b"")

@@ -7,10 +7,13 @@ small table with a row per block, says where each lies and how many ids stand be
 
 from __future__ import annotations
 
+import math
 import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,17 @@ from tillroll.llm.shared import Ranges, create_file, work_folder, written
 from tillroll.llm.words import slices
 
 _SIZES = struct.Struct("<II")  # documents, bytes of their compressed ids and lengths
+TASK_BLOCKS = 2  # read by one task
 NO_ID = -(2**63)  # stands for a NULL doc_id
 _MANIFEST = "file string, part int, block int, position long, length long, n_ids long"
 
 
+@lru_cache(1)
 def library_encoder(tokenizer: str) -> TextEncoder:
-    """Encode with the ``tokenizers`` library and the vocabulary file ``tokenizer``, which drops white space."""
+    """Encode with the ``tokenizers`` library and the vocabulary file ``tokenizer``, which drops white space.
+
+    A Python worker keeps it, with the pieces it knows, for its next tasks.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
     from tokenizers import Tokenizer
 
@@ -41,7 +49,7 @@ def library_encoder(tokenizer: str) -> TextEncoder:
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int64, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum())), counts
 
     return TextEncoder(encode)
 
@@ -124,5 +132,6 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 yield pa.record_batch(columns, ["doc_id", "start", "ids"])
         files.close()
 
-    spread = manifest.select("file", "position", "length", "start").repartition("file", "position")
+    tasks = math.ceil(manifest.count() / TASK_BLOCKS) or 1  # blocks are small to move and long to decode
+    spread = manifest.select("file", "position", "length", "start").repartition(tasks, "file", "position")
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
