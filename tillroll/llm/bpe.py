@@ -133,11 +133,11 @@ class BpeTokenizer:
     def tokens(self) -> pa.Array:
         """All tokens by id."""
         named = {**{i: t for t, i in self.vocabulary.items()}, **{i: t for t, i in self.added.items()}}
-        return pa.array([named.get(i, "") for i in range(max(named) + 1)], pa.large_string())
+        return pa.array([named.get(i, "") for i in range(max(named) + 1)], pa.string())
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The texts of ids that lie between ``bounds``: tokens with a space between them."""
-        lists = pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), self.tokens.take(pa.array(ids)))
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.tokens.take(pa.array(ids)))
         return pc.binary_join(lists, " ")
 
 
@@ -194,7 +194,7 @@ def decode_ids(ids: Column | str, tokenizer: str) -> Column:
             offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1, packed.offset * 8)
             size = int(offsets[-1] - offsets[0])
             ids = np.frombuffer(packed.buffers()[2], "<u4", size // 4, int(offsets[0])) if size else np.zeros(0, "<u4")
-            return model.decode(ids, (offsets - offsets[0]) // 4).cast(pa.string())
+            return model.decode(ids, (offsets - offsets[0]) // 4)
 
         yield from _by_slices(arrays, texts)
 
