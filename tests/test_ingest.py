@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions import invoice_time_is_bad, price_is_bad, quantity_is_bad, try_price, try_quantity
 from tillroll.plans import ingest, jobs
 from tillroll.sources import create_raw_table, event_date_filter, read_raw_events, source_row_number
 
@@ -171,3 +172,38 @@ def test_rerun_day_drops_the_old_partition(spark, scratch):
     counts = jobs.rerun_day(spark, raw_path, models, NOW.date(), dt.date(2024, 2, 1))
     assert sorted(tuple(r) for r in counts.collect()) == [(dt.date(2024, 1, 3), 1), (dt.date(2024, 2, 1), 2)]
     assert read_raw_events(spark, raw_path).where(F.col("load_date") == dt.date(2024, 2, 1)).count() == 2
+
+
+def test_cells_are_read_as_written(spark):
+    cells = [("2.9999999999", "1E-3"), ("-2.9", "2."), (".5", "+.5e1"), ("99999999999999999999", "1,25"), ("1\n2", None), (None, "NaN")]
+    df = spark.createDataFrame(cells, "q string, p string")
+    found = [tuple(r) for r in df.select(try_quantity("q"), quantity_is_bad("q"), try_price("p"), price_is_bad("p")).collect()]
+    assert found == [
+        (2, False, 0.001, False),
+        (-2, False, 2.0, False),
+        (0, False, 5.0, False),
+        (None, True, None, True),
+        (None, True, None, False),
+        (None, True, None, False),
+    ]
+
+
+def test_times_beyond_the_clock_or_with_a_line_end_are_invalid(spark):
+    texts = ["2023-12-31 23:59:59", "2023-12-31 23:59:60", "2023-12-31 23:59:59\n", "2023-02-30 10:00:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(invoice_time_is_bad("t")).collect()] == [False, True, True, True, False]
+
+
+def test_quarantine_of_a_clean_day_is_empty(spark, scratch):
+    raw_path = f"{scratch}/raw"
+    create_raw_table(spark, raw_path)
+    status = ingest.ingest_with_quarantine(spark, clean_landing(spark), raw_path, f"{scratch}/q", DAY, NOW)
+    assert sorted((r["sheet_row"], r["status"]) for r in status.collect()) == [(2, "loaded"), (3, "loaded")]
+
+
+def test_an_overflowing_quantity_goes_to_quarantine(spark, scratch):
+    raw_path = f"{scratch}/raw"
+    create_raw_table(spark, raw_path)
+    row = landing_row("w1.xlsx", 2, ARRIVED, "1", "A", "mug", "99999999999999999999", "2023-12-05 10:00:00", "2.5")
+    status = ingest.ingest_with_quarantine(spark, landing_frame(spark, [row]), raw_path, f"{scratch}/q", DAY, NOW)
+    assert [(r["status"], r["reason"]) for r in status.collect()] == [("quarantined", "bad_quantity")]

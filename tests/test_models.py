@@ -2,8 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tillroll.catalog import models
 from tillroll.operators import dedup_latest
 from tillroll.plans import marts, quality, staging
+from tillroll.sources import table_replace_partitioned
 
 from .rows import GOLDEN, LOAD_B, T1, T2, T3, T4, golden_raw
 
@@ -115,3 +117,12 @@ def test_orders_equal_lines_plus_lines_without_code(spark):
     lines_total = marts.fct_order_lines(stg).agg(F.sum("line_value")).first()[0]
     no_code = stg.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNull()).agg(F.sum("line_value")).first()[0]
     assert orders_total == lines_total + no_code
+
+
+def test_facts_are_stored_by_load_date_and_replaced_whole(spark, small_tables, scratch):
+    fact = models.fct_orders(spark, small_tables)
+    assert all("/load_date=" in file for file in fact.inputFiles())
+    old = fact.withColumn("load_date", F.lit("1999-01-01").cast("date"))
+    table_replace_partitioned(old, f"{scratch}/fact")
+    table_replace_partitioned(fact, f"{scratch}/fact")
+    assert spark.read.parquet(f"{scratch}/fact").where("load_date < '2000-01-01'").count() == 0

@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from tillroll.catalog import columns, models
+from tillroll.catalog import columns, raw_events
 from tillroll.operators import dedup_latest
+from tillroll.plans import marts, staging
 from tillroll.sources import read_raw_events
 
 
@@ -22,12 +23,13 @@ def test_day_filter_reaches_the_parquet_scan(spark, small_tables):
 
 
 def test_order_fact_reads_only_the_columns_it_needs(spark, small_tables):
-    plan = plan_of(models.fct_orders(spark, small_tables))
+    plan = plan_of(marts.fct_orders(staging.stg_events(raw_events(spark, small_tables))))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "description" not in scan and "country" not in scan
 
 
 def test_models_run_without_python_workers(spark, small_tables):
-    for query in (models.stg_events, models.fct_orders, models.dim_products, models.dim_customers):
-        plan = plan_of(query(spark, small_tables))
+    staged = staging.stg_events(raw_events(spark, small_tables))
+    for model in (staged, marts.fct_orders(staged), marts.dim_products(staged), marts.dim_customers(staged)):
+        plan = plan_of(model)
         assert "EvalPython" not in plan and "MapInPandas" not in plan

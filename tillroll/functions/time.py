@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .text import col_of
 
 # yyyy-MM-dd HH:mm:ss, each field with its fixed number of digits.
-_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_TIME_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def try_parse_invoice_time(text: Column | str) -> Column:
