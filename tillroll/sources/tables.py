@@ -8,6 +8,7 @@ models are replaced whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..schemas import FEE_CODES_SCHEMA, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -88,3 +89,26 @@ def table_replace_partitioned(df: DataFrame, path: str, by: str = "load_date") -
         .partitionBy(by)
         .parquet(path)
     )
+
+
+RAW_DESCRIPTION = "Invoice lines as loaded: one row per workbook row and load, append-only, partitioned by load date."
+
+
+def create_described_raw_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register the raw table as ``name`` in the session's catalog, with its description, if it is absent.
+
+    The data lies in ``path``. An existing table, its rows and its description stay as they are.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (load_date)"
+        f" LOCATION '{path}' COMMENT '{RAW_DESCRIPTION}'"
+    )
+
+
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """One row per column of a catalog table, with the table's description and number of rows."""
+    table = spark.catalog.getTable(name)
+    columns = [(k, c.name, c.dataType, c.isPartition, table.description) for k, c in enumerate(spark.catalog.listColumns(name), 1)]
+    schema = "position int, column_name string, data_type string, is_partition boolean, table_description string"
+    return spark.createDataFrame(columns, schema).withColumn("row_count", F.lit(spark.table(name).count()).cast("bigint"))
