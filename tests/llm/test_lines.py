@@ -31,19 +31,35 @@ def test_first_occurrence_stays(spark):
         (3, f"{FIRST.upper()}!", 0),
         (4, f"Yes.\n{LONG}\nYes.", 0),
         (5, f"Another line that nobody else has written\n{LONG.replace('word77 ', 'changed ')}", 0),
+        (6, f"{FIRST}\nSome rather unusual words close this text", 0),
     ]
     found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_chars long")).collect()}
     assert {k: r.text for k, r in found.items()} == {
         1: f"Own line of the first document here\n{FIRST}\nYes.",
-        2: "Own line of the second document here",
         4: f"Yes.\n{LONG}\nYes.",
         5: "Another line that nobody else has written",
+        6: "Some rather unusual words close this text",
     }
-    assert found[2].n_chars == len(found[2].text)
+    assert found[6].n_chars == len(found[6].text)
+
+
+def test_lines_with_a_fifth_of_the_words_changed_are_found(spark):
+    rng = random.Random(2)
+    rows = []
+    for k in range(300):
+        first = [f"w{rng.randrange(100_000)}" for _ in range(5 + k % 96)]
+        changed = first.copy()
+        for place in sorted(rng.sample(range(len(first)), len(first) // 5), reverse=True):
+            kind = rng.randrange(3) if len(first) > 9 else 0
+            changed[place : place + (kind != 1)] = [f"x{rng.randrange(100_000)}"] * (kind != 2)
+        similar = plain_distance(first, changed) <= 0.2 * max(len(first), len(changed)) + 1e-9
+        rows += [(k, " ".join(first), False), (1000 + k, " ".join(changed), similar)]
+    left = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, similar boolean"))
+    assert sorted(r.doc_id for r in left.collect()) == [k for k, _, similar in sorted(rows) if not similar]
 
 
 def test_odd_rows(spark, odd_documents):
     result = drop_repeated_lines(odd_documents)
     assert result.columns == odd_documents.columns
-    assert sorted(r.doc_id or 0 for r in result.collect()) == [0, 1, 2, 4, 5, 6, 7, 8]
+    assert sorted(r.doc_id or 0 for r in result.collect()) == [0, 1, 4, 5, 6, 7, 8]
     assert drop_repeated_lines(odd_documents.limit(0)).count() == 0

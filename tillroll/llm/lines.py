@@ -1,15 +1,16 @@
 """Removing lines that repeat within and across documents, slightly changed ones too.
 
-Lines are compared by their words in lower case, so case, punctuation and spacing don't matter. Each line
-gets a 64-bit SimHash of its word pairs. Cut into five blocks, two hashes that differ in at most three bits
-agree on at least two blocks, so lines that share any two blocks meet. What their hashes connect is
-verified by edit similarity over words, and of each connected group the first occurrence stays.
+Lines are compared by their words in lower case, so case, punctuation and spacing don't matter. Where at
+most a fifth of the words is changed, some three words in a row are not. Lines meet if they share one of
+their twelve smallest hashes of such runs: up to 14 words these are all runs, and in longer lines, where many
+runs survive, a pair is hardly ever missed. Pairs that meet are sifted by bit patterns that few changed words
+can't alter much: which words occur an odd number of times and, in long lines, a SimHash of the word pairs.
+What is left is verified by edit similarity over words, and of each connected group the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.groups import connected_components, in_blocks, map_groups, spread_from
 from tillroll.llm.shared import written
-from tillroll.llm.words import mix, slices, word_hashes
+from tillroll.llm.words import mix, shingles, slices, word_hashes
 
 MIN_WORDS = 5  # a shorter line says too little to tell a copy from a coincidence
 SIMILARITY = 0.8
-MOST_BITS = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
+RUNS = 12  # runs of three words by which a line meets others
+LONG = 80  # words from which a line has a SimHash; shorter ones are told apart by their odd words
+# Of 128 SimHash bits, a fifth of the words changed flips 38 on average (deviation 5), and unlike lines differ in 64.
+MOST_BITS = 54
+MARKS = ["odd_low", "odd_high", "simhash_low", "simhash_high"]
 BUCKET_ROWS = 50_000  # larger groups are compared in blocks
 _ONE = np.uint64(1)
 _THREE_BITS = np.array([(n & 1) | (n & 2) << 20 | (n & 4) << 40 for n in range(8)], np.uint64)  # 21 bits apart
@@ -49,6 +53,40 @@ def simhash(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return result
 
 
+def odd_words(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for each run of word hashes: every word flips one, so a replaced word changes two at most."""
+    bits, high = _ONE << (words & np.uint64(63)), (words >> np.uint64(6) & _ONE).astype(bool)
+    zero = np.uint64(0)
+    return tuple(np.bitwise_xor.reduceat(np.where(own, bits, zero), bounds[:-1]) for own in (~high, high))
+
+
+def smallest_runs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The RUNS smallest hashes of three words in a row of each line, and where each line's hashes begin."""
+    runs, starts = shingles(words, bounds, 3)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
+    five = np.flatnonzero(np.diff(bounds) == 5)  # with the middle word replaced, only the pairs around it are left
+    around = np.zeros(len(five), np.uint64)
+    for place in (0, 1, 3, 4):
+        around = mix(around * np.uint64(31) + words[bounds[five] + place])
+    runs, owner = np.concatenate([runs, around]), np.concatenate([owner, five])
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))
+    runs, owner = runs[new], owner[new]
+    kept = np.arange(len(runs)) - np.searchsorted(owner, owner) < RUNS
+    return runs[kept], np.searchsorted(owner[kept], np.arange(len(bounds)))
+
+
+def _marks(words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    counts = np.diff(bounds)
+    long = counts >= LONG
+    low, high = np.zeros(len(counts), np.uint64), np.zeros(len(counts), np.uint64)
+    if long.any():
+        own, edges = words[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
+        low[long], high[long] = simhash(own, edges), simhash(mix(own + _ONE), edges)
+    return [*odd_words(words, bounds), low, high]
+
+
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         lines = pc.split_pattern(pc.fill_null(part.column("text").cast(pa.large_string()), ""), "\n")
@@ -65,19 +103,36 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.concatenate([[0], np.cumsum(counts[long])])
         place = np.arange(len(words), dtype=np.uint64) - np.repeat(bounds[:-1], counts[long]).astype(np.uint64)
         line = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), bounds[:-1]))
+        runs, starts = smallest_runs(words, bounds)
         columns = [
             part.column("doc_id").take(pa.array(owner[long])),
             part.column("key").take(pa.array(owner[long])),
             pa.array(position[long], pa.int32()),
             pa.array(line.view(np.int64)),
-            pa.array(simhash(words, bounds).view(np.int64)),
+            pa.array(counts[long], pa.int32()),
+            *[pa.array(mark.view(np.int64)) for mark in _marks(words, bounds)],
+            pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(runs.view(np.int64))),
         ]
-        yield pa.record_batch(columns, ["doc_id", "key", "position", "line", "simhash"])
+        yield pa.record_batch(columns, ["doc_id", "key", "position", "line", "words", *MARKS, "runs"])
+
 
+def most_edits(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray:
+    """How many words may differ between similar lines of ``a`` and ``b`` words."""
+    return np.floor((1 - SIMILARITY) * np.maximum(a, b) + 1e-9)
 
-def _close_hashes(table: pa.Table) -> pa.Table | None:
+
+def _close_marks(table: pa.Table) -> pa.Table | None:
     units, lines = table.column("unit").to_numpy(), table.column("line").to_numpy()
-    hashes = table.column("simhash").to_numpy().view(np.uint64)
+    counts = table.column("words").to_numpy()
+    odd_low, odd_high, hash_low, hash_high = (table.column(mark).to_numpy().view(np.uint64) for mark in MARKS)
+
+    def close(a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+        edits = most_edits(counts[a], counts[b])
+        odd = np.bitwise_count(odd_low[a] ^ odd_low[b]) + np.bitwise_count(odd_high[a] ^ odd_high[b])
+        bits = np.bitwise_count(hash_low[a] ^ hash_low[b]) + np.bitwise_count(hash_high[a] ^ hash_high[b])
+        short = np.minimum(counts[a], counts[b]) < LONG
+        return (abs(counts[a] - counts[b]) <= edits) & (odd <= 2 * edits) & (short | (bits <= MOST_BITS))
+
     starts = np.flatnonzero(np.diff(units, prepend=units[0] - 1))
     sizes = np.diff(starts, append=len(units))
     found = []
@@ -89,11 +144,10 @@ def _close_hashes(table: pa.Table) -> pa.Table | None:
         low, high = np.triu_indices(size, 1)
         begins = starts[sizes == size][:, None]
         a, b = (begins + low).ravel(), (begins + high).ravel()
-        close = np.bitwise_count(hashes[a] ^ hashes[b]) <= MOST_BITS
-        add(a[close], b[close])
+        near = close(a, b)
+        add(a[near], b[near])
     for start, size in zip(starts[sizes > 8], sizes[sizes > 8]):
-        own = hashes[start : start + size]
-        roots = spread_from(lambda row, others, own=own: np.bitwise_count(own[others] ^ own[row]) <= MOST_BITS, size)
+        roots = spread_from(lambda row, others, start=start: close(start + row, start + others), size)
         joined = np.flatnonzero(roots != np.arange(size))
         add(start + joined, start + roots[joined])
     a, b = (np.concatenate(x) for x in zip(*found)) if found else (lines[:0], lines[:0])
@@ -142,8 +196,8 @@ def _verified(table: pa.Table) -> pa.Table | None:
         def similar(row: int, others: np.ndarray, texts=texts) -> np.ndarray:
             one = texts[row]
             return np.array([
-                abs(len(one) - len(texts[k])) <= (1 - SIMILARITY) * max(len(one), len(texts[k]))
-                and edit_distance(one, texts[k]) <= (1 - SIMILARITY) * max(len(one), len(texts[k])) + 1e-9
+                abs(len(one) - len(texts[k])) <= most_edits(len(one), len(texts[k]))
+                and edit_distance(one, texts[k]) <= most_edits(len(one), len(texts[k]))
                 for k in others.tolist()
             ], bool)
 
@@ -160,15 +214,13 @@ def _document_key() -> Column:
 
 def _similar_lines(places: DataFrame, rows: DataFrame) -> DataFrame:
     """``line`` and ``component`` for lines that belong to a group of different lines."""
-    lines = written(
-        places.groupBy("line").agg(F.first("simhash").alias("simhash"), F.min(F.struct("key", "position")).alias("at")), "lines"
-    )
-    bits = [F.shiftrightunsigned("simhash", first).bitwiseAND((1 << width) - 1) for first, width in BLOCKS]
-    keys = F.array(*[F.xxhash64(F.lit(a), F.lit(b), bits[a], bits[b]) for a, b in combinations(range(len(BLOCKS)), 2)])
-    met = lines.select("line", "simhash", F.explode(keys).alias("bucket"))
+    own = [F.first(name).alias(name) for name in ("words", *MARKS, "runs")]
+    lines = written(places.groupBy("line").agg(*own, F.min(F.struct("key", "position")).alias("at")), "lines")
+    met = lines.select("line", F.explode("runs").alias("bucket"))
     met = met.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
-    met = in_blocks(met, "bucket", F.col("size"), "line", BUCKET_ROWS).select("unit", "line", "simhash")
-    groups = connected_components(map_groups(met, "unit", _close_hashes, "a long, b long"))
+    met = met.join(lines.select("line", "words", *MARKS), "line")
+    met = in_blocks(met, "bucket", F.col("size"), "line", BUCKET_ROWS).select("unit", "line", "words", *MARKS)
+    groups = connected_components(map_groups(met, "unit", _close_marks, "a long, b long"))
 
     members = groups.union(groups.select("component", "component").distinct())
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
@@ -189,7 +241,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     are. Equal rows count as one document, and all keep the same lines.
     """
     rows = documents.select(F.col("doc_id").cast("long"), _document_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    places = written(rows.mapInArrow(_line_hashes, "doc_id long, key long, position int, line long, simhash long"), "places")
+    marks = "".join(f", {mark} long" for mark in MARKS)
+    schema = f"doc_id long, key long, position int, line long, words int{marks}, runs array<long>"
+    places = written(rows.mapInArrow(_line_hashes, schema), "places")
     similar = _similar_lines(places, rows)
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "position")
     each = places.groupBy("line").agg(F.min(order).alias("first"), F.min(order).eqNullSafe(F.max(order)).alias("once"))
