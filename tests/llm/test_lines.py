@@ -36,7 +36,7 @@ def test_first_occurrence_stays(spark):
     found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_chars long")).collect()}
     assert {k: r.text for k, r in found.items()} == {
         1: f"Own line of the first document here\n{FIRST}\nYes.",
-        4: f"Yes.\n{LONG}\nYes.",
+        4: LONG,
         5: "Another line that nobody else has written",
         6: "Some rather unusual words close this text",
     }
@@ -58,6 +58,12 @@ def test_lines_with_a_fifth_of_the_words_changed_are_found(spark):
     assert sorted(r.doc_id for r in left.collect()) == [k for k, _, similar in sorted(rows) if not similar]
 
 
+def test_short_lines_go_only_if_they_are_the_same(spark):
+    rows = [(1, "Read more\n\n* * *\n---"), (2, "read more!\n\nRead less\n* * *\n\n***"), (3, "Read on\n---")]
+    left = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: "\nRead less\n\n***", 3: "Read on"}
+
+
 def test_odd_rows(spark, odd_documents):
     result = drop_repeated_lines(odd_documents)
     assert result.columns == odd_documents.columns

@@ -6,6 +6,8 @@ their twelve smallest hashes of such runs: up to 14 words these are all runs, an
 runs survive, a pair is hardly ever missed. Pairs that meet are sifted by bit patterns that few changed words
 can't alter much: which words occur an odd number of times and, in long lines, a SimHash of the word pairs.
 What is left is verified by edit similarity over words, and of each connected group the first occurrence stays.
+Lines of fewer than five words only count as repeated if all their words are the same, and lines without any
+word if all their characters are. Blank lines are layout and stay.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +25,7 @@ from tillroll.llm.groups import connected_components, in_blocks, map_groups, spr
 from tillroll.llm.shared import written
 from tillroll.llm.words import mix, shingles, slices, word_hashes
 
-MIN_WORDS = 5  # a shorter line says too little to tell a copy from a coincidence
+MIN_WORDS = 5  # a shorter line says too little to tell a changed copy from a coincidence
 SIMILARITY = 0.8
 RUNS = 12  # runs of three words by which a line meets others
 LONG = 80  # words from which a line has a SimHash; shorter ones are told apart by their odd words
@@ -91,27 +94,38 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         lines = pc.split_pattern(pc.fill_null(part.column("text").cast(pa.large_string()), ""), "\n")
         per_text = pc.list_value_length(lines).to_numpy()
-        words, bounds = word_hashes(lines.flatten())
+        texts = lines.flatten()
+        words, bounds = word_hashes(texts)
         counts = np.diff(bounds)
-        long = np.flatnonzero(counts >= MIN_WORDS)
-        if not len(long):
+        line = np.zeros(len(counts), np.uint64)
+        worded, bare = np.flatnonzero(counts), np.flatnonzero(counts == 0)
+        if len(worded):
+            place = np.arange(len(words), dtype=np.uint64) - np.repeat(bounds[:-1], counts).astype(np.uint64)
+            line[worded] = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), bounds[worded]))
+        signs = pc.utf8_trim_whitespace(texts.take(pa.array(bare))).to_numpy(zero_copy_only=False)
+        bare, signs = bare[signs != ""], signs[signs != ""]
+        line[bare] = pd.util.hash_array(signs.astype(object), categorize=False)
+        kept = np.sort(np.concatenate([worded, bare]))
+        if not len(kept):
             continue
         owner = np.repeat(np.arange(len(per_text)), per_text)
         position = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        kept = np.repeat(counts >= MIN_WORDS, counts)
-        words = words[kept]
-        bounds = np.concatenate([[0], np.cumsum(counts[long])])
-        place = np.arange(len(words), dtype=np.uint64) - np.repeat(bounds[:-1], counts[long]).astype(np.uint64)
-        line = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), bounds[:-1]))
-        runs, starts = smallest_runs(words, bounds)
+        marks, sizes, runs = np.zeros((len(MARKS), len(counts)), np.uint64), np.zeros(len(counts), np.int64), []
+        long = counts >= MIN_WORDS
+        if long.any():
+            words, bounds = words[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
+            marks[:, long] = _marks(words, bounds)
+            runs, starts = smallest_runs(words, bounds)
+            sizes[long] = np.diff(starts)
+        starts = np.concatenate([[0], np.cumsum(sizes[kept])])
         columns = [
-            part.column("doc_id").take(pa.array(owner[long])),
-            part.column("key").take(pa.array(owner[long])),
-            pa.array(position[long], pa.int32()),
-            pa.array(line.view(np.int64)),
-            pa.array(counts[long], pa.int32()),
-            *[pa.array(mark.view(np.int64)) for mark in _marks(words, bounds)],
-            pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(runs.view(np.int64))),
+            part.column("doc_id").take(pa.array(owner[kept])),
+            part.column("key").take(pa.array(owner[kept])),
+            pa.array(position[kept], pa.int32()),
+            pa.array(line[kept].view(np.int64)),
+            pa.array(counts[kept], pa.int32()),
+            *[pa.array(mark[kept].view(np.int64)) for mark in marks],
+            pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.asarray(runs, np.uint64).view(np.int64))),
         ]
         yield pa.record_batch(columns, ["doc_id", "key", "position", "line", "words", *MARKS, "runs"])
 
@@ -187,19 +201,25 @@ def edit_distance(a: list, b: list) -> int:
 def _verified(table: pa.Table) -> pa.Table | None:
     units, lines = table.column("unit").to_numpy(), table.column("line").to_numpy()
     words, bounds = word_hashes(table.column("text"))
+    counts = np.diff(bounds)
+    odd = np.zeros((len(lines), 16), np.uint64)  # like odd_words, but with room for longer lines
+    places = np.repeat(np.arange(len(lines)), counts), (words >> np.uint64(6) & np.uint64(15)).astype(np.intp)
+    np.bitwise_xor.at(odd, places, _ONE << (words & np.uint64(63)))
     starts = np.flatnonzero(np.diff(units, prepend=units[0] - 1))
     found = []
     for start, end in zip(starts, [*starts[1:], len(units)]):
         rows = start + np.unique(lines[start:end], return_index=True)[1]
         texts = [words[bounds[k] : bounds[k + 1]].tolist() for k in rows]
 
-        def similar(row: int, others: np.ndarray, texts=texts) -> np.ndarray:
-            one = texts[row]
-            return np.array([
-                abs(len(one) - len(texts[k])) <= most_edits(len(one), len(texts[k]))
-                and edit_distance(one, texts[k]) <= most_edits(len(one), len(texts[k]))
-                for k in others.tolist()
-            ], bool)
+        own_counts, own_odd = counts[rows], odd[rows]
+
+        def similar(row: int, others: np.ndarray, texts=texts, counts=own_counts, odd=own_odd) -> np.ndarray:
+            edits = most_edits(counts[row], counts[others])
+            result = abs(counts[others] - counts[row]) <= edits
+            result[result] = np.bitwise_count(odd[others[result]] ^ odd[row]).sum(1) <= 2 * edits[result]
+            for k in np.flatnonzero(result).tolist():
+                result[k] = edit_distance(texts[row], texts[others[k]]) <= edits[k]
+            return result
 
         roots = spread_from(similar, len(rows))
         joined = np.flatnonzero(roots != np.arange(len(rows)))
@@ -215,7 +235,8 @@ def _document_key() -> Column:
 def _similar_lines(places: DataFrame, rows: DataFrame) -> DataFrame:
     """``line`` and ``component`` for lines that belong to a group of different lines."""
     own = [F.first(name).alias(name) for name in ("words", *MARKS, "runs")]
-    lines = written(places.groupBy("line").agg(*own, F.min(F.struct("key", "position")).alias("at")), "lines")
+    lines = places.where(F.col("words") >= MIN_WORDS)
+    lines = written(lines.groupBy("line").agg(*own, F.min(F.struct("key", "position")).alias("at")), "lines")
     met = lines.select("line", F.explode("runs").alias("bucket"))
     met = met.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
     met = met.join(lines.select("line", "words", *MARKS), "line")
@@ -237,8 +258,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Where lines stand that an earlier one repeats: ``key`` (of the document), ``doc_id`` and ``position`` from 0.
 
     Of each connected group, the occurrence in the document with the smallest ``doc_id``, and there the
-    first one, is no repetition; documents without an id come last. Lines of fewer than five words never
-    are. Equal rows count as one document, and all keep the same lines.
+    first one, is no repetition; documents without an id come last. Blank lines
+    never are. Equal rows count as one document, and all keep the same lines.
     """
     rows = documents.select(F.col("doc_id").cast("long"), _document_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     marks = "".join(f", {mark} long" for mark in MARKS)
