@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import archives, bpe, decontaminate, fingerprints, html_text, lines, near_copies, quality, sharding, token_files
+from tillroll.llm import archives, bpe, decontaminate, fill_in_middle, fingerprints, html_text, lines, near_copies, quality, sharding, token_files
 
 END_OF_DOCUMENT = 2
 
@@ -106,3 +106,17 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-middle form and of the text rebuilt from it."""
+    texts = fill_in_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return texts.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text("output", "form").cast("binary"), 256).alias("restored_sha256"),
+    )

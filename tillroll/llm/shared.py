@@ -21,6 +21,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores before it if ``df`` has such a column already (in any case)."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted = "_" + wanted
+    return wanted
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for data files; tasks create it when they write."""
     return new_work_folder(spark, purpose)
