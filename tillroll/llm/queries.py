@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import archives, bpe, decontaminate, fill_in_middle, fingerprints, html_text, lines, near_copies, quality, sharding, token_files
+from tillroll.llm import archives, bpe, decontaminate, fill_in_middle, fingerprints, html_text, lines, near_copies, nearest_neighbours, quality, sharding, token_files
 
 END_OF_DOCUMENT = 2
 
@@ -120,3 +120,8 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(fill_in_middle.original_text("output", "form").cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    return nearest_neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
