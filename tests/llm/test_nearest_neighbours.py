@@ -22,9 +22,7 @@ def by_query(df):
     return found
 
 
-def test_recall_over_several_cells(spark, data_root, monkeypatch):
-    monkeypatch.setattr(graph, "CELL", 700)
-    monkeypatch.setattr(graph, "BLOCK", 64)
+def test_recall(spark, data_root, monkeypatch):
     monkeypatch.setattr(graph, "HUB", 60)
     table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
     rows = table.select("vec_id", "embedding").collect()

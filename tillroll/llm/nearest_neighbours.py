@@ -1,11 +1,11 @@
 """Approximate nearest neighbours of vectors: a neighbour graph built by NN-descent, and greedy search in it.
 
 Neighbours of neighbours are likely to be neighbours. Every vector starts with a list of near vectors from two small
-blocks, cut from two sortings of all vectors by place. In each round, all vectors that stand in the list of a common vector, or have it in theirs,
+cells, cut from two sortings of all vectors by place. In each round, all vectors that stand in the list of a common vector, or have it in theirs,
 are compared, and each keeps the nearest. Rounds end when hardly any list still changes.
 
-Vectors are sorted into cells of some thousand. A list and what refers to it meet in the cell of the list's owner, so a
-vector travels once to each cell that names it, not once for each pair, and in half precision. The final distances are
+A list and what refers to it meet in the cell of the list's owner, so a vector travels once to each cell that names it,
+not once for each pair, and in half precision. The final distances are
 computed from the original vectors.
 """
 
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.shared import written
 
 LISTED = 24  # neighbours in each list
-CELL = 4096  # vectors in a cell
-BLOCK = 256  # vectors compared with each other at first
+CELL = 256  # vectors in a cell, which are compared with each other at first
 HUB = 1000  # lists that name one vector and are handled at once
 SETTLED = 0.05  # the share of new neighbours at which rounds end
 MOST_ROUNDS = 12
@@ -67,15 +66,12 @@ def _squares(vectors: np.ndarray) -> np.ndarray:
 
 
 def _first_lists(cell: pa.Table) -> pa.Table:
-    """The nearest neighbours of each vector of a cell within its block."""
-    cell = cell.sort_by([("sorted", "ascending"), ("id", "ascending")])
-    vectors, found = _matrix(cell.column("packed")), []
-    for rows in np.array_split(np.arange(len(vectors)), -(-len(vectors) // BLOCK)):
-        squares = _squares(vectors[rows])
-        np.fill_diagonal(squares, np.inf)
-        near = np.argsort(squares, 1)[:, : min(LISTED, len(rows) - 1)]
-        found.append((np.repeat(rows, near.shape[1]), rows[near.ravel()], np.take_along_axis(squares, near, 1).ravel()))
-    return _edges(cell, found, LISTED)
+    """The nearest neighbours of each vector of a cell within it."""
+    squares = _squares(_matrix(cell.column("packed")))
+    np.fill_diagonal(squares, np.inf)
+    near = np.argsort(squares, 1)[:, : min(LISTED, len(squares) - 1)]
+    rows = np.repeat(np.arange(len(squares)), near.shape[1])
+    return _edges(cell, [(rows, near.ravel(), np.take_along_axis(squares, near, 1).ravel())], LISTED)
 
 
 def _compare_lists(lists: pa.Table, points: pa.Table) -> pa.Table:
@@ -136,7 +132,7 @@ def _halve(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _points(nodes: DataFrame) -> DataFrame:
-    """``id`` and ``packed`` vector of each node, its ``places`` in two sortings, and its ``cell`` and ``second_cell`` there.
+    """``id`` and ``packed`` vector of each node, and its ``cell`` and ``second_cell`` in two sortings by place.
 
     64 vectors are collected to sort by.
     """
@@ -161,7 +157,7 @@ def _points(nodes: DataFrame) -> DataFrame:
     packed = written(rows.mapInArrow(pack, "id long, packed binary, first double, second double"), "points")
     cells = -(-count // CELL)
     parts = [k / cells for k in range(1, cells)]
-    edges = packed.agg(*(F.percentile_approx(c, parts, 100 * cells) for c in ("first", "second"))).first() if parts else ([], [])
+    edges = packed.agg(*(F.percentile_approx(c, parts, 10 * cells) for c in ("first", "second"))).first() if parts else ([], [])
 
     def cell(edges: list[float]) -> Callable:
         return F.arrow_udf(lambda places: pa.array(np.searchsorted(edges, places.to_numpy(zero_copy_only=False))), "long")
@@ -188,10 +184,9 @@ def _nearest_listed(edges: DataFrame) -> DataFrame:
 
 def neighbour_graph(points: DataFrame) -> DataFrame:
     """Edges from each point to its LISTED nearest others, as far as NN-descent finds them."""
-    sortings = [(F.col("cell"), F.col("first")), (F.col("second_cell"), F.col("second"))]
     first, second = (
-        points.select("id", "cell", "packed", cell.alias("at"), place.alias("sorted")).groupBy("at").applyInArrow(_first_lists, EDGE)
-        for cell, place in sortings
+        points.select("id", "cell", "packed", F.col(own).alias("at")).groupBy("at").applyInArrow(_first_lists, EDGE)
+        for own in ("cell", "second_cell")
     )
     edges = written(_nearest_listed(first.union(second).withColumn("new", F.lit(True))), "neighbours")
     for _ in range(MOST_ROUNDS):
