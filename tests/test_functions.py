@@ -127,28 +127,3 @@ def test_expressions_stay_in_the_jvm(spark):
     df = one_col(spark, ["a"]).select(fn.normalize_text("v"), fn.keyword_match("v"), fn.surrogate_key("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-
-
-def test_workbook_reader_handles_sparse_cells_and_serial_dates(tmp_path):
-    import io
-    import zipfile
-
-    from tillroll.sources.workbooks import workbook_landing_rows
-
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    headers = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
-    head = "".join(f'<c r="{chr(65 + i)}1" t="inlineStr"><is><t>{h}</t></is></c>' for i, h in enumerate(headers))
-    # Row 2 uses shared strings and a serial date; row 4 skips cells (sparse).
-    row2 = '<c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>1</v></c><c r="D2"><v>6.0</v></c><c r="E2"><v>45261.3125</v></c>'
-    row4 = '<c r="A4" t="inlineStr"><is><t> 9 </t></is></c><c r="H4" t="s"><v>0</v></c>'
-    sheet = f'<worksheet xmlns="{main}"><sheetData><row r="1">{head}</row><row r="2">{row2}</row><row r="4">{row4}</row></sheetData></worksheet>'
-    sst = f'<sst xmlns="{main}"><si><t>536365</t></si><si><r><t>85</t></r><r><t>123A</t></r></si></sst>'
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as book:
-        book.writestr("xl/worksheets/sheet1.xml", sheet)
-        book.writestr("xl/sharedStrings.xml", sst)
-    rows = workbook_landing_rows("f.xlsx", dt.datetime(2024, 1, 1), buffer.getvalue())
-    assert rows == [
-        ("f.xlsx", 2, dt.datetime(2024, 1, 1), "536365", "85123A", None, "6.0", "2023-12-01 07:30:00", None, None, None),
-        ("f.xlsx", 4, dt.datetime(2024, 1, 1), " 9 ", None, None, None, None, None, None, "536365"),
-    ]

@@ -46,8 +46,22 @@ def test_ingest_day_types_and_lineage(spark, scratch):
     assert got == [(2, 6, 2.5), (3, 3, None)]
     row = batch.first()
     assert row["ingested_at"] == NOW and row["load_date"] == NOW.date() and row["source_file"] == "w1.xlsx"
-    summary = ingest.batch_summary_of(batch, DAY, NOW).first()
-    assert summary["row_count"] == 2 and summary["first_invoice_at"] == dt.datetime(2023, 12, 5)
+
+
+def test_every_load_has_a_summary_of_its_own(spark, scratch):
+    raw_path = f"{scratch}/raw"
+    create_raw_table(spark, raw_path)
+    assert ingest.load_history(spark, raw_path).count() == 0
+    first = ingest.ingest_day(spark, clean_landing(spark), raw_path, DAY, NOW)
+    # The same run time again: each load still returns only its own rows.
+    again = ingest.ingest_day(spark, clean_landing(spark), raw_path, DAY, NOW)
+    ingest.ingest_day(spark, clean_landing(spark), raw_path, dt.date(2023, 12, 3), NOW)
+    assert first.count() == again.count() == 2 and read_raw_events(spark, raw_path).count() == 4
+    history = ingest.load_history(spark, raw_path).collect()
+    assert len({r["load_id"] for r in history}) == 3
+    bounds = (dt.datetime(2023, 12, 5), dt.datetime(2023, 12, 5, 23, 59, 59))
+    got = sorted((r["first_day"], r["last_day"], r["load_date"], r["row_count"], r["first_invoice_at"], r["last_invoice_at"]) for r in history)
+    assert got == [(dt.date(2023, 12, 3), dt.date(2023, 12, 3), NOW.date(), 0, None, None), *[(DAY, DAY, NOW.date(), 2, *bounds)] * 2]
 
 
 def test_empty_day_succeeds_and_table_stays_readable(spark, scratch):
@@ -55,8 +69,6 @@ def test_empty_day_succeeds_and_table_stays_readable(spark, scratch):
     create_raw_table(spark, raw_path)
     batch = ingest.ingest_day(spark, clean_landing(spark), raw_path, dt.date(2023, 12, 3), NOW)
     assert batch.count() == 0
-    summary = ingest.batch_summary_of(batch, dt.date(2023, 12, 3), NOW).first()
-    assert summary["row_count"] == 0 and summary["first_invoice_at"] is None
     assert read_raw_events(spark, raw_path).count() == 0
 
 

@@ -55,6 +55,28 @@ def test_incremental_ingest_stops_at_a_bad_file(spark, scratch):
     with pytest.raises(IngestionError):
         ingest.incremental_ingest(spark, landing, sink, cp)
     assert [r["invoice_no"] for r in ingest.read_stream_raw(spark, sink).collect()] == ["1"]
+    assert [r["source_file"] for r in ingest.loaded_files(spark, sink).collect()] == ["w1.xlsx"]
+
+
+def test_files_load_in_order_of_arrival_in_one_pass(spark, scratch):
+    line = ("1", "A", "mug", "2", "2023-12-05 10:00:00", "1.5")
+    bad = ("2", "B", "jar", "x", "2023-12-06 10:00:00", "1.0")
+    days = {"late.xlsx": 13, "bad.xlsx": 12, "early.xlsx": 11, "empty.xlsx": 10}
+    files = [
+        week(spark, name, dt.datetime(2023, 12, day), [bad if name == "bad.xlsx" else line if name != "empty.xlsx" else (*line[:4], None, None)])
+        for name, day in days.items()
+    ]
+    landing = files[0].union(files[1]).union(files[2]).union(files[3])
+    sink = f"{scratch}/sink"
+    for _ in range(2):
+        with pytest.raises(IngestionError, match="bad.xlsx"):
+            ingest.load_new_files(landing, sink)
+        assert sorted((r["source_file"], r["row_count"]) for r in ingest.loaded_files(spark, sink).collect()) == [("early.xlsx", 1), ("empty.xlsx", 0)]
+        assert [r["source_file"] for r in ingest.read_stream_raw(spark, sink).collect()] == ["early.xlsx"]
+    # Rows whose load never reached the ledger, as after a break between the two writes, don't count.
+    ingest.raw_append(ingest._typed(files[0], dt.datetime(2024, 1, 1)), f"{sink}/rows")
+    ingest.load_new_files(files[0].union(files[2]), sink)
+    assert sorted(r["source_file"] for r in ingest.read_stream_raw(spark, sink).collect()) == ["early.xlsx", "late.xlsx"]
 
 
 def test_staging_stream_equals_batch_staging_for_any_arrival_order(spark, scratch):
@@ -80,10 +102,14 @@ def test_hourly_sales_drops_rows_beyond_the_lateness_limit(spark, scratch):
     write_file(week(spark, "w2.xlsx", a, [("2", "A", "m", "1", "2023-12-03 10:14:59", "1.0"),
                                           ("3", "A", "m", "4", "2023-12-03 10:15:00", "2.0"),
                                           ("4", "A", "m", "x", "2023-12-05 10:00:00", "2.0")]), folder, "f2", 1_700_000_600)
+    # Nine days later by the clock of w3, so the rows of w4 behind it are too late.
+    write_file(week(spark, "w3.xlsx", a + dt.timedelta(1), [("5", "A", "m", "7", "2023-12-14 10:00:00", "1.0")]), folder, "f0", 1_600_000_000)
+    write_file(week(spark, "w4.xlsx", a + dt.timedelta(2), [("6", "A", "m", "9", "2023-12-12 09:59:59", "1.0")]), folder, "g0", 1_500_000_000)
     root = f"{scratch}/tables"
     hourly.run_hourly_sales(spark, folder, root, f"{scratch}/cp")
     got = sorted(tuple(r) for r in hourly.read_hourly_sales(spark, root).collect())
     assert got == [
         (dt.datetime(2023, 12, 3, 10), 1, 4, 8.0),
         (dt.datetime(2023, 12, 5, 10), 2, 3, 3.0),
+        (dt.datetime(2023, 12, 14, 10), 1, 7, 7.0),
     ]

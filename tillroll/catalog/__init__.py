@@ -1,7 +1,7 @@
 """Named queries over a folder of input tables.
 
 Each function takes a session and the folder that holds the input tables
-(``raw_events.parquet``, ``landing_rows.parquet``, ``fee_codes.parquet``)
+(``raw_events``, ``landing_rows``, ``fee_codes`` and ``workbook_files``, as Parquet)
 and returns a DataFrame, so a query can be run by name from the command
 line (``python -m tillroll QUERY TABLE_FOLDER``) or from another job.
 Next to the modules, ``<query>.sql`` files state what some queries return
@@ -29,6 +29,10 @@ def landing_rows(spark: SparkSession, tables: str) -> DataFrame:
     return read_landing_rows(spark, table_path(tables, "landing_rows"))
 
 
+def workbook_files(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables, "workbook_files"))
+
+
 def fee_codes(spark: SparkSession, tables: str) -> DataFrame:
     return read_fee_codes(spark, table_path(tables, "fee_codes"))
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import marts, reports, staging
+from ..functions.time import utc_now
+from ..plans import ingest, marts, reports, staging
 from . import fee_codes, landing_rows, raw_events
 
 # Example invoice day for the load report.
@@ -73,8 +74,10 @@ def batch_preview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_row_counts(spark: SparkSession, tables: str, day: dt.date = EXAMPLE_LOAD_DAY) -> DataFrame:
+    """Rows in the source, of one day's load, and in raw after it; a day that can't be loaded fails."""
     landing = landing_rows(spark, tables)
-    batch = reports.day_prefix_rows(landing, day)
+    ingest.validate_load(landing, day, day)
+    batch = ingest.typed_batch(landing, day, day, utc_now())
     return reports.load_row_counts(landing, batch, raw_events(spark, tables))
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ..schemas import MODEL_SCHEMAS, RAW_COLUMNS
 from ..sources import raw_append, read_raw_events, read_table, table_replace, table_replace_partitioned
+from ..session import new_work_folder
 from ..sources import versions
+from ..sources.workbooks import WORKBOOK_ROWS_SCHEMA, read_workbooks
 from . import ingest, marts, quality, staging
 
 PARTITIONED_MODELS = {"fct_order_lines", "fct_orders"}
@@ -100,6 +102,24 @@ def backfill(
     return report
 
 
+def load_workbooks(
+    spark: SparkSession, files: DataFrame, raw_path: str, quarantine_path: str, warehouse: str, now: dt.datetime
+) -> DataFrame:
+    """Load all workbooks into raw, set unusable rows aside, and refresh the models.
+
+    Returns one row per workbook, also for one without rows: rows read, loaded and set aside, and the first and
+    last invoice time loaded.  The decoded rows are stored once, in the folder of intermediate tables.
+    """
+    store = f"{new_work_folder(spark, 'workbook-rows')}/rows"
+    table_replace(read_workbooks(files), store)
+    report = ingest.load_workbook_rows(read_table(spark, store, WORKBOOK_ROWS_SCHEMA), raw_path, quarantine_path, now)
+    write_models(spark, read_raw_events(spark, raw_path), warehouse)
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("rows_read", "rows_loaded", "rows_quarantined")]
+    return files.select("source_file").join(report, "source_file", "left").select(
+        "source_file", *counts, "first_invoice_at", "last_invoice_at"
+    )
+
+
 def rerun_day(spark: SparkSession, raw_path: str, warehouse: str, load_date: dt.date, run_date: dt.date) -> DataFrame:
     """Reload every raw row of ``load_date`` at ``run_date`` 00:00 and rebuild the models.
 

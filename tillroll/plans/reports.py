@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -273,7 +271,3 @@ def load_row_counts(source: DataFrame, batch: DataFrame, raw_before: DataFrame)
     table = after.select(F.lit("table_rows").alias("measure"), "n")
     return src.unionByName(loaded).unionByName(table).select("measure", F.col("n").cast("bigint").alias("row_count"))
 
-
-def day_prefix_rows(landing: DataFrame, day: dt.date) -> DataFrame:
-    """Landing rows whose invoice time text starts with the day as 'yyyy-MM-dd'."""
-    return landing.where(F.col("InvoiceDate").startswith(day.isoformat()))

@@ -7,7 +7,7 @@ models are replaced whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,14 +61,21 @@ def clustered(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def raw_append(batch: DataFrame, path: str) -> None:
+def raw_append(batch: DataFrame, path: str, observed: Observation | None = None) -> None:
     """Append a typed batch to the raw table, partitioned by ``load_date``.
 
     Append never touches existing partitions, so earlier loads survive and
     a repeated append adds the rows again.  The file commit protocol makes
     the append all-or-nothing: a failing batch leaves the table unchanged.
+
+    ``observed`` gets the number of rows and their first and last invoice
+    time, counted as they are written, so no second pass over them is needed.
     """
-    clustered(batch.select(*RAW_COLUMNS), "load_date").write.mode("append").partitionBy("load_date").parquet(path)
+    rows = clustered(batch.select(*RAW_COLUMNS), "load_date")
+    if observed is not None:
+        first, last = F.min("invoice_date").alias("first_invoice_at"), F.max("invoice_date").alias("last_invoice_at")
+        rows = rows.observe(observed, F.count(F.lit(1)).alias("row_count"), first, last)
+    rows.write.mode("append").partitionBy("load_date").parquet(path)
 
 
 def table_replace(df: DataFrame, path: str) -> None:

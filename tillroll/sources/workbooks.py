@@ -1,11 +1,13 @@
-"""Reading a folder of spreadsheet workbooks (.xlsx) on the executors.
-
-Files are listed and read by Spark's ``binaryFile`` source; each workbook
-is decoded inside a task with the standard library (a workbook is a zip of
-XML parts), so no spreadsheet package is needed and the driver never sees
-file contents.  The first row of the first sheet holds the headers; every
-later row becomes one landing row with its cells as text, the file path
-and the sheet row number.
+"""Reading spreadsheet workbooks (.xlsx) on the executors.
+
+A workbook is a zip of XML parts, so the standard library reads it inside a task and the driver never sees
+contents. Sheets are read as a stream: a task holds one workbook's packed bytes, its shared texts and a few
+thousand rows. The first row of the first sheet names the columns, in any order; every later row with a filled cell
+becomes one row with its cells as text, the workbook's path and the row's position in the sheet.
+
+Spreadsheet programs differ in what they write. Positions of rows and cells may be left out and are then counted.
+Text stands in a shared table, in the cell, or as the result of a formula, perhaps in pieces of different format.
+Invoice times are day numbers counted from 1900 or 1904, or text. Error cells such as ``#N/A`` are NULL.
 """
 
 from __future__ import annotations
@@ -15,21 +17,31 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..schemas import HEADER_TO_COLUMN, LANDING_SCHEMA
+from ..schemas import HEADER_TO_COLUMN
 
-_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
-
-# Spreadsheet day zero for serial date numbers (the 1900 date system).
-_SERIAL_EPOCH = dt.datetime(1899, 12, 30)
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_WHOLE = re.compile(r"-?\d+")
+_LETTERS = re.compile(r"[A-Z]+")
 
 HEADERS = list(HEADER_TO_COLUMN)
+BATCH_ROWS = 5_000
+
+WORKBOOK_ROWS_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("sheet_row", LongType()),
+        *[StructField(header, StringType()) for header in HEADERS],
+    ]
+)
 
 
 def column_index(letters: str) -> int:
@@ -40,127 +52,125 @@ def column_index(letters: str) -> int:
     return n - 1
 
 
-def serial_to_text(value: str) -> str:
-    """A serial date number as 'yyyy-MM-dd HH:mm:ss', rounded to the second."""
-    moment = _SERIAL_EPOCH + dt.timedelta(seconds=round(float(value) * 86400))
-    return moment.strftime("%Y-%m-%d %H:%M:%S")
-
-
-def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    strings = []
-    with book.open("xl/sharedStrings.xml") as part:
-        for _, elem in ElementTree.iterparse(part):
-            if elem.tag == f"{_NS}si":
-                strings.append("".join(t.text or "" for t in elem.iter(f"{_NS}t")))
-                elem.clear()
-    return strings
-
-
-def _first_sheet(book: zipfile.ZipFile) -> str:
-    names = book.namelist()
-    try:
-        workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-        first = workbook.find(f"{_NS}sheets/{_NS}sheet")
-        rel_id = first.get(f"{_REL_NS}id")
-        rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels:
-            if rel.get("Id") == rel_id:
-                target = rel.get("Target").lstrip("/")
-                return target if target.startswith("xl/") else f"xl/{target}"
-    except (KeyError, AttributeError, ElementTree.ParseError):
-        pass
-    sheets = sorted(n for n in names if n.startswith("xl/worksheets/") and n.endswith(".xml"))
-    return sheets[0]
-
-
-def _cell_text(cell, strings: list[str]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        node = cell.find(f"{_NS}is")
-        return None if node is None else "".join(t.text or "" for t in node.iter(f"{_NS}t"))
-    value = cell.find(f"{_NS}v")
-    if value is None or value.text is None:
-        return None
-    if kind == "s":
-        return strings[int(value.text)]
-    if kind == "b":
-        return "TRUE" if value.text == "1" else "FALSE"
-    return value.text
-
-
-def read_workbook_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """(sheet row, {column index: cell text}) for every row of the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        strings = _shared_strings(book)
-        with book.open(_first_sheet(book)) as part:
-            for _, elem in ElementTree.iterparse(part):
-                if elem.tag != f"{_NS}row":
-                    continue
-                row_number = int(elem.get("r"))
-                cells: dict[int, str | None] = {}
-                for position, cell in enumerate(elem.iter(f"{_NS}c")):
-                    ref = _CELL_REF.match(cell.get("r", ""))
-                    col = column_index(ref.group(1)) if ref else position
-                    cells[col] = _cell_text(cell, strings)
-                yield row_number, cells
-                elem.clear()
-
-
-def workbook_landing_rows(path: str, arrived: dt.datetime, content: bytes) -> list[tuple]:
-    """The landing rows of one workbook: headers from row 1, one tuple per later row."""
-    rows = list(read_workbook_rows(content))
-    if not rows:
-        return []
-    header_row = rows[0][1]
-    positions = {(text or "").strip(): col for col, text in header_row.items()}
-    out = []
-    for row_number, cells in rows[1:]:
+def number_text(value: str) -> str:
+    """A number cell as it reads: '2.5499999999999998' is 2.55 and '1E-3' is 0.001."""
+    return value if _WHOLE.fullmatch(value) else format(Decimal(repr(float(value))), "f")
+
+
+def day_number_to_text(value: str, from_1904: bool) -> str:
+    """A day number as 'yyyy-MM-dd HH:mm:ss', rounded to the second."""
+    start = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
+    return (start + dt.timedelta(seconds=round(float(value) * 86400))).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _text(element: ElementTree.Element) -> str:
+    """The text of an element in pieces, without the reading aids that may stand beside them."""
+    own = [element.find(f"{_MAIN}t"), *element.iterfind(f"{_MAIN}r/{_MAIN}t")]
+    return "".join(t.text or "" for t in own if t is not None)
+
+
+class Workbook:
+    """The first sheet of a workbook, row by row."""
+
+    def __init__(self, content: bytes) -> None:
+        self._parts = zipfile.ZipFile(io.BytesIO(content))
+        book = ElementTree.fromstring(self._parts.read("xl/workbook.xml"))
+        properties = book.find(f"{_MAIN}workbookPr")
+        self.from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+        links = ElementTree.fromstring(self._parts.read("xl/_rels/workbook.xml.rels"))
+        targets = {link.get("Id"): link.get("Target").removeprefix("/xl/") for link in links}
+        self._sheet = "xl/" + targets[book.find(f"{_MAIN}sheets/{_MAIN}sheet").get(f"{_LINK}id")]
+        self._shared: list[str] = []
+        if "xl/sharedStrings.xml" in self._parts.namelist():
+            self._shared = [_text(item) for item in self._elements("xl/sharedStrings.xml", "sst", "si")]
+
+    def _elements(self, part: str, parent: str, child: str) -> Iterator[ElementTree.Element]:
+        """Each child of an XML part in turn; those passed are let go."""
+        with self._parts.open(part) as stream:
+            within = None
+            for event, element in ElementTree.iterparse(stream, ("start", "end")):
+                if event == "start" and element.tag == _MAIN + parent:
+                    within = element
+                elif event == "end" and element.tag == _MAIN + child:
+                    yield element
+                    within.clear()
+
+    def _cell(self, cell: ElementTree.Element) -> tuple[str | None, bool]:
+        """A cell's text, and whether it is a number."""
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            inline = cell.find(f"{_MAIN}is")
+            return (None if inline is None else _text(inline)), False
+        value = cell.findtext(f"{_MAIN}v")
+        if value is None or kind == "e" or (kind == "n" and not value):
+            return None, False
+        if kind == "s":
+            return self._shared[int(value)], False
+        if kind == "b":
+            return ("TRUE" if value == "1" else "FALSE"), False
+        return value, kind == "n"
+
+    def rows(self) -> Iterator[tuple[int, dict[int, tuple[str | None, bool]]]]:
+        """Each row's position from 1 and its cells by column."""
+        position = 0
+        for row in self._elements(self._sheet, "sheetData", "row"):
+            position = int(row.get("r", position + 1))
+            column, cells = -1, {}
+            for cell in row.iterfind(f"{_MAIN}c"):
+                name = cell.get("r")
+                column = column_index(_LETTERS.match(name)[0]) if name else column + 1
+                cells[column] = self._cell(cell)
+            yield position, cells
+
+
+def workbook_lines(content: bytes) -> Iterator[tuple]:
+    """Position and the eight cells of every row below the headers that has a filled cell."""
+    book = Workbook(content)
+    rows = book.rows()
+    _, first = next(rows, (0, {}))
+    columns = {(text or "").strip(): column for column, (text, _) in first.items()}
+    places = [columns.get(header, -1) for header in HEADERS]
+    for position, cells in rows:
         values = []
-        for header in HEADERS:
-            col = positions.get(header)
-            text = None if col is None else cells.get(col)
-            if header == "InvoiceDate" and text is not None and re.fullmatch(r"\d+(\.\d+)?", text):
-                text = serial_to_text(text)
+        for header, place in zip(HEADERS, places):
+            text, is_number = cells.get(place, (None, False))
+            if is_number:
+                text = day_number_to_text(text, book.from_1904) if header == "InvoiceDate" else number_text(text)
             values.append(text)
         if any(v is not None for v in values):
-            out.append((path, row_number, arrived, *values))
-    return out
+            yield position, *values
 
 
-def _decode(batches):
-    import pandas as pd
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.string(), pa.int64(), *[pa.string()] * len(HEADERS)]
+    names = WORKBOOK_ROWS_SCHEMA.names
 
-    columns = [f.name for f in LANDING_SCHEMA.fields]
-    for pdf in batches:
-        rows = []
-        for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            arrived = pd.Timestamp(modified).tz_localize(None).to_pydatetime()
-            rows.extend(workbook_landing_rows(path, arrived, bytes(content)))
-        yield pd.DataFrame(rows, columns=columns)
+    def batch(lines: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*lines), kinds)], names)
 
+    for files in batches:
+        for path, content in zip(files.column("source_file"), files.column("content")):
+            waiting = []
+            for line in workbook_lines(content.as_py()):
+                waiting.append((path.as_py(), *line))
+                if len(waiting) == BATCH_ROWS:
+                    yield batch(waiting)
+                    waiting = []
+            if waiting:
+                yield batch(waiting)
 
-def workbook_scan(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Landing rows from every workbook under ``folder``, decoded on the executors.
 
-    ``arrived_at`` is the file's modification time in UTC.  A workbook is
-    decoded whole by one task (a zip cannot be split); the file source packs
-    small files into tasks by size, so a folder of many workbooks spreads
-    over the cluster without shuffling file contents.
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """The rows of all workbooks in a table of ``source_file`` and ``content``, the bytes of the file.
+
+    A workbook is read by one task, as a zip can't be split; files are dealt out by path, so that large ones
+    stored side by side don't meet in a task. A file that is no workbook fails the read.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            "path",
-            F.convert_timezone(
-                F.lit(spark.conf.get("spark.sql.session.timeZone")), F.lit("UTC"),
-                F.col("modificationTime").cast("timestamp_ntz"),
-            ).alias("modificationTime"),
-            "content",
-        )
-    )
-    return files.mapInPandas(_decode, LANDING_SCHEMA)
+    dealt = files.select("source_file", "content").repartition("source_file")
+    return dealt.mapInArrow(_decode, WORKBOOK_ROWS_SCHEMA)
+
+
+def workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """The workbooks under ``folder`` as a table for :func:`read_workbooks`."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    return files.load(folder).select(F.col("path").alias("source_file"), "content")

@@ -1,8 +1,10 @@
 """Hourly sales windows over the landing stream with a 48-hour lateness limit.
 
 A row is accepted when its invoice time is at most the allowed lateness
-behind the greatest invoice time seen in earlier files; later rows are
-dropped and counted nowhere.  Each micro-batch (one file) adds its
+behind the greatest invoice time seen in workbooks that arrived earlier;
+later rows are dropped and counted nowhere.  A micro-batch holds all
+workbooks that are new: a running maximum over them, in the order of
+arrival that the rows state, gives each its limit.  The batch adds its
 accepted rows to the stored hourly totals and advances the high-water
 mark; both are published together as one version per batch.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
@@ -40,6 +42,8 @@ def readable_rows(landing: DataFrame) -> DataFrame:
         & ~price_is_bad("UnitPrice")
     )
     return landing.where(ok).select(
+        "source_file",
+        "arrived_at",
         try_parse_invoice_time("InvoiceDate").alias("invoice_date"),
         try_quantity("Quantity").alias("quantity"),
         try_price("UnitPrice").alias("unit_price"),
@@ -63,6 +67,19 @@ def add_totals(previous: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
+def on_time(rows: DataFrame, mark: dt.datetime | None, lateness: dt.timedelta) -> DataFrame:
+    """Rows at most ``lateness`` behind ``mark`` and all workbooks that arrived before their own.
+
+    The running maximum orders one row per workbook, not the lines.
+    """
+    latest = rows.groupBy("arrived_at", "source_file").agg(F.max("invoice_date").alias("latest"))
+    before = Window.orderBy("arrived_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("latest").over(before), F.lit(mark).cast("timestamp_ntz"))
+    limits = latest.select("arrived_at", "source_file", (seen - F.lit(lateness)).alias("limit"))
+    accepted = F.col("limit").isNull() | (F.col("invoice_date") >= F.col("limit"))
+    return rows.join(limits, ["arrived_at", "source_file"]).where(accepted)
+
+
 def merge_hourly(root: str, batch: DataFrame, batch_id: int, lateness: dt.timedelta) -> None:
     spark = batch.sparkSession
     prev = versions.read_published(spark, root, "hourly_sales", HOURLY_SCHEMA, before=batch_id)
@@ -70,8 +87,7 @@ def merge_hourly(root: str, batch: DataFrame, batch_id: int, lateness: dt.timede
     mark_row = prev_mark.agg(F.max("max_invoice_date").alias("m")).first()
     mark = None if mark_row is None else mark_row["m"]
     rows = readable_rows(batch)
-    accepted = rows if mark is None else rows.where(F.col("invoice_date") >= F.lit(mark - lateness))
-    merged = add_totals(prev, hourly_totals(accepted))
+    merged = add_totals(prev, hourly_totals(on_time(rows, mark, lateness)))
     merged.write.mode("overwrite").parquet(versions.version_path(root, batch_id, "hourly_sales"))
     new_mark = prev_mark.unionByName(rows.select(F.col("invoice_date").alias("max_invoice_date"))).agg(
         F.max("max_invoice_date").alias("max_invoice_date")
@@ -83,8 +99,8 @@ def merge_hourly(root: str, batch: DataFrame, batch_id: int, lateness: dt.timede
 def run_hourly_sales(
     spark, landing_dir: str, root: str, checkpoint: str, lateness: dt.timedelta = dt.timedelta(hours=48)
 ) -> None:
-    """Process the landing files that arrived since the last run, one file per batch, then stop."""
-    landing = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    """Process the landing files that arrived since the last run, then stop."""
+    landing = spark.readStream.schema(LANDING_SCHEMA).parquet(landing_dir)
     query = (
         landing.writeStream.foreachBatch(lambda df, batch_id: merge_hourly(root, df, batch_id, lateness))
         .option("checkpointLocation", checkpoint)
