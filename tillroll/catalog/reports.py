@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.time import utc_now
-from ..plans import ingest, marts, reports, staging
+from ..plans import customers, history, ingest, marts, reports, staging
 from . import fee_codes, landing_rows, raw_events
 
 # Example invoice day for the load report.
@@ -81,3 +81,25 @@ def load_row_counts(spark: SparkSession, tables: str, day: dt.date = EXAMPLE_LOA
     return reports.load_row_counts(landing, batch, raw_events(spark, tables))
 
 
+def match_returns(spark: SparkSession, tables: str) -> DataFrame:
+    return customers.match_returns(marts.fct_order_lines(_stg(spark, tables)))
+
+
+def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return customers.cohort_retention(marts.fct_orders(_stg(spark, tables)))
+
+
+def revenue_as_known(spark: SparkSession, tables: str) -> DataFrame:
+    return history.revenue_as_known(raw_events(spark, tables))
+
+
+def load_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    return history.load_alerts(raw_events(spark, tables))
+
+
+def revenue_bridge(spark: SparkSession, tables: str) -> DataFrame:
+    return history.revenue_bridge(marts.fct_order_lines(_stg(spark, tables)), fee_codes(spark, tables))
+
+
+def suspect_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return history.suspect_lines(marts.fct_order_lines(_stg(spark, tables)))

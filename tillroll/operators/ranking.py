@@ -91,7 +91,7 @@ def percent_rank_by(
     )
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(counts.approxQuantile("__v", probs, relative_error))) if probs else []
-    splits = [float("-inf"), *[c for c in cuts if c not in (float("-inf"), float("inf"))], float("inf")]
+    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})  # a table without rows has no cuts
     bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b").transform(counts)
     totals = bucketed.groupBy("__b").agg(F.sum("__n").alias("__bn"))
     before_bucket = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)

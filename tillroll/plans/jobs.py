@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import clean_customer_id
 from ..schemas import MODEL_SCHEMAS, RAW_COLUMNS
 from ..sources import raw_append, read_raw_events, read_table, table_replace, table_replace_partitioned
 from ..session import new_work_folder
 from ..sources import versions
+from ..sources.tables import replace_partitions
 from ..sources.workbooks import WORKBOOK_ROWS_SCHEMA, read_workbooks
 from . import ingest, marts, quality, staging
 
@@ -137,6 +139,25 @@ def rerun_day(spark: SparkSession, raw_path: str, warehouse: str, load_date: dt.
     return models["fct_order_lines"].groupBy("load_date").agg(F.count(F.lit(1)).alias("line_count"))
 
 
+def erase_customers(spark: SparkSession, raw_path: str, warehouse: str, customer_ids: list[str]) -> DataFrame:
+    """Take the given customers' ids out of raw and all models; their sales stay as guest sales.
+
+    A row belongs to a customer if its cleaned id is theirs.  Only load dates with such rows are rewritten, each
+    replaced where it lies, and the models are rebuilt and replaced whole, so no table at either place holds an id
+    any more.  Erasing again, or erasing unknown ids, rewrites no raw rows.  Versions published elsewhere keep what they
+    hold until they expire.  Returns raw as it is afterwards.
+    """
+    raw = read_raw_events(spark, raw_path)
+    theirs = F.coalesce(clean_customer_id("customer_id").isin(customer_ids), F.lit(False))
+    dates = [row[0] for row in raw.where(theirs).select("load_date").distinct().collect()]
+    if dates:
+        erased = F.when(~theirs, F.col("customer_id")).alias("customer_id")
+        rows = raw.where(F.col("load_date").isin(dates)).select(*[erased if c == "customer_id" else c for c in RAW_COLUMNS])
+        replace_partitions(rows, raw_path)
+    write_models(spark, read_raw_events(spark, raw_path), warehouse)
+    return read_raw_events(spark, raw_path)
+
+
 def publish_with_gate(
     spark: SparkSession, raw: DataFrame, root: str, version: int | None = None, now: dt.datetime | None = None
 ) -> DataFrame:

@@ -98,6 +98,16 @@ def table_replace_partitioned(df: DataFrame, path: str, by: str = "load_date") -
     )
 
 
+def replace_partitions(df: DataFrame, path: str, by: str = "load_date") -> None:
+    """Replace the partitions that ``df`` has rows for; all others stay as they are.
+
+    ``df`` may be read from the table itself: new files are written beside it and take the place of the old
+    ones when all are complete.
+    """
+    rows = clustered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy(by).parquet(path)
+
+
 RAW_DESCRIPTION = "Invoice lines as loaded: one row per workbook row and load, append-only, partitioned by load date."
 
 
