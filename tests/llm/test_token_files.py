@@ -1,11 +1,14 @@
 """Token files and tokenizers: exact round trips, and equality with the tokenizers library."""
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tillroll.llm import pieces, token_files
 from tillroll.llm.bpe import decode_ids, encode_documents
 from tillroll.llm.range_coder import compress, decompress
 from tillroll.llm.token_files import read_token_files, write_token_files
@@ -50,3 +53,17 @@ def test_own_encoder_equals_the_library(spark, odd_documents, vocabulary):
         expected = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids or b"", "<u4").tolist() == expected and row.n_tokens == len(expected)
         assert row.back == library.decode(expected, skip_special_tokens=False)
+
+
+def test_remembered_pieces_give_the_ids_of_whole_texts(vocabulary, monkeypatch):
+    """Made-up texts, some with the character that parts joined pieces, and a memory that fills up again and again."""
+    monkeypatch.setattr(pieces, "MOST_PIECES", 300)
+    model = Tokenizer.from_file(vocabulary)
+    rng = random.Random(4)
+    words = ["it's", "ΟΔΟΣ", "é", "12", "a\x01b", "\x01", "<|endoftext|>", "x" * 70, "x" * 71, "", "...", "́a", "\t", *(f"w{k}" for k in range(900))]
+    encoder = token_files.library_encoder(vocabulary)
+    for _ in range(20):
+        texts = [rng.choice([" ", "\n"]).join(rng.choices(words, k=rng.randrange(40))) for _ in range(30)] + [None]
+        ids, bounds = encoder.encode(pa.array(texts))
+        for k, text in enumerate(texts):
+            assert ids[bounds[k] : bounds[k + 1]].tolist() == model.encode(text or "", add_special_tokens=False).ids
