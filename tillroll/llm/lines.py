@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.groups import connected_components, in_blocks, map_groups, spread_from
 from tillroll.llm.shared import written
-from tillroll.llm.words import mix, shingles, slices, word_hashes
+from tillroll.llm.words import mix, shingles, slices, table_word_hashes, word_hashes
 
 MIN_WORDS = 5  # a shorter line says too little to tell a changed copy from a coincidence
 SIMILARITY = 0.8
@@ -200,7 +200,7 @@ def edit_distance(a: list, b: list) -> int:
 
 def _verified(table: pa.Table) -> pa.Table | None:
     units, lines = table.column("unit").to_numpy(), table.column("line").to_numpy()
-    words, bounds = word_hashes(table.column("text"))
+    words, bounds = table_word_hashes(table)
     counts = np.diff(bounds)
     odd = np.zeros((len(lines), 16), np.uint64)  # like odd_words, but with room for longer lines
     places = np.repeat(np.arange(len(lines)), counts), (words >> np.uint64(6) & np.uint64(15)).astype(np.intp)

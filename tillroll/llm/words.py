@@ -79,6 +79,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends + 1] - sums[begins]) * inverse[begins]), np.searchsorted(begins, bounds)
 
 
+def table_word_hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of the column ``text``, worked out slice by slice: they take 30 times the text's memory."""
+    words, bounds = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in slices(iter(table.select(["text"]).to_batches())):
+        own, ends = word_hashes(part.column("text"))
+        words.append(own)
+        bounds.append(bounds[-1][-1] + ends[1:])
+    return np.concatenate(words), np.concatenate(bounds)
+
+
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words within a text, and where each text's runs begin.
 
