@@ -60,7 +60,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(vocabulary, monkeypatch):
     monkeypatch.setattr(pieces, "MOST_PIECES", 300)
     model = Tokenizer.from_file(vocabulary)
     rng = random.Random(4)
-    words = ["it's", "ΟΔΟΣ", "é", "12", "a\x01b", "\x01", "<|endoftext|>", "x" * 70, "x" * 71, "", "...", "́a", "\t", *(f"w{k}" for k in range(900))]
+    words = ["it's", "ΟΔΟΣ", "é", "12", "a\x01b", "\x01", "<|endoftext|>", "x" * 70, "İz", "ﬁ", "ǅ", "가나", "x" * 71, "", "...", "́a", "\t", *(f"w{k}" for k in range(900))]
     encoder = token_files.library_encoder(vocabulary)
     for _ in range(20):
         texts = [rng.choice([" ", "\n"]).join(rng.choices(words, k=rng.randrange(40))) for _ in range(30)] + [None]

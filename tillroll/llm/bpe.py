@@ -104,10 +104,10 @@ class BpeTokenizer:
         ids, owners = np.concatenate([[], *done_ids]).astype(np.int64), np.concatenate([[], *done_words]).astype(np.int64)
         return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(counts))
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces of text without spaces or line feeds, and how many each piece has."""
         words, owners, special = [], [], []
-        for k, piece in enumerate(pieces):
+        for k, piece in enumerate(pieces.to_pylist()):
             parts = self._added.split(piece) if self._added and "<" in piece else [piece]
             for part in parts:
                 if part in self.added:

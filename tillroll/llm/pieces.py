@@ -20,7 +20,7 @@ LONGEST = 64  # bytes of a piece that is remembered
 
 _MASKS = np.array([0, *((1 << 8 * k) - 1 for k in range(1, 9))], np.uint64)
 
-EncodePieces = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+EncodePieces = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def ragged_take(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -94,7 +94,7 @@ class TextEncoder:
         long = pc.binary_length(pieces).to_numpy()[order] > LONGEST
         new = np.flatnonzero((found < 0) | long)
         if len(new):
-            ids, counts = self._encode(pieces.take(pa.array(order[new])).to_pylist())
+            ids, counts = self._encode(pieces.take(pa.array(order[new])))
             found[new] = self._pieces + np.arange(len(new))
             self._ids = _added(self._ids, self._used, ids)
             self._starts = _added(self._starts, self._pieces, self._used + np.cumsum(counts) - counts)

@@ -17,12 +17,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import pack_ids
-from tillroll.llm.pieces import TextEncoder
+from tillroll.llm.pieces import TextEncoder, ragged_take
 from tillroll.llm.range_coder import BLOCK_IDS, compress, decompress
 from tillroll.llm.shared import Ranges, create_file, work_folder, written
 from tillroll.llm.words import slices
@@ -48,21 +49,43 @@ def library_encoder(tokenizer: str) -> TextEncoder:
     model.no_padding()
 
     mark = model.encode("\x01", add_special_tokens=False).ids
+    suffix = getattr(model.model, "end_of_word_suffix", None)
+    last = np.zeros(model.get_vocab_size() + 1, bool)  # tokens that end a word
+    last[[i for token, i in model.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
-    def encode_each(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum())), counts
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Many pieces in one text, with a word between them whose id no other text has, take a fifth less time."""
-        texts = [" \x01 ".join([*pieces[k : k + JOINED], ""]) for k in range(0, len(pieces), JOINED)]
-        ids, _ = encode_each(texts)
+    def joined(pieces: pa.Array, between: str) -> np.ndarray:
+        """The ids of all pieces, JOINED of them in one text, which takes up to half the time."""
+        bounds = pa.array([*range(0, len(pieces), JOINED), len(pieces)], pa.int32())
+        return encode_texts(pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), pa.scalar(between, pieces.type)))[0]
+
+    def encode_mixed(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces with a word between them whose id no other text has."""
+        between, end = pa.scalar(" ", pieces.type), pa.scalar("\x01", pieces.type)
+        ids = joined(pc.binary_join_element_wise(pieces, end, between), " ")
         ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
         if len(ends) != len(pieces):  # a piece has such a character itself
-            return encode_each(pieces)
+            return encode_texts(pieces)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
+    def encode_words(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of letters alone are single words, whose last tokens show where each ends."""
+        ids = joined(pieces, " ")
+        ends = np.flatnonzero(last[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(pieces) else encode_mixed(pieces)
+
+    def encode(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        letters = pc.utf8_is_alpha(pieces)
+        order = np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable")
+        (a, a_counts), (b, b_counts) = encode_words(pieces.filter(letters)), encode_mixed(pieces.filter(pc.invert(letters)))
+        ids, counts = np.concatenate([a, b]), np.concatenate([a_counts, b_counts])
+        back = np.argsort(order)
+        return ragged_take(ids, (np.cumsum(counts) - counts)[back], counts[back]), counts[back]
+
     return TextEncoder(encode)
 
 
