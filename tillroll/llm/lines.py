@@ -209,16 +209,20 @@ def _verified(table: pa.Table) -> pa.Table | None:
     found = []
     for start, end in zip(starts, [*starts[1:], len(units)]):
         rows = start + np.unique(lines[start:end], return_index=True)[1]
-        texts = [words[bounds[k] : bounds[k + 1]].tolist() for k in rows]
-
         own_counts, own_odd = counts[rows], odd[rows]
 
-        def similar(row: int, others: np.ndarray, texts=texts, counts=own_counts, odd=own_odd) -> np.ndarray:
+        def text(row: int, rows=rows) -> list[int]:
+            """A line's words, only now as Python numbers, which take five times the room."""
+            return words[bounds[rows[row]] : bounds[rows[row] + 1]].tolist()
+
+        def similar(row: int, others: np.ndarray, text=text, counts=own_counts, odd=own_odd) -> np.ndarray:
             edits = most_edits(counts[row], counts[others])
             result = abs(counts[others] - counts[row]) <= edits
             result[result] = np.bitwise_count(odd[others[result]] ^ odd[row]).sum(1) <= 2 * edits[result]
-            for k in np.flatnonzero(result).tolist():
-                result[k] = edit_distance(texts[row], texts[others[k]]) <= edits[k]
+            left = np.flatnonzero(result).tolist()
+            own = text(row) if left else []
+            for k in left:
+                result[k] = edit_distance(own, text(others[k])) <= edits[k]
             return result
 
         roots = spread_from(similar, len(rows))
