@@ -65,6 +65,18 @@ def test_stages_keep_the_columns_and_accept_odd_rows(spark, data_root, odd_docum
     assert result.columns == docs.columns and result.count() <= 10
 
 
+@pytest.mark.parametrize("stage", range(4))
+def test_stages_leave_columns_with_names_of_their_own_work_alone(spark, data_root, odd_documents, stage):
+    import corpus_pipeline
+
+    names = ["_key", "_gone", "_text_key", "_nth", "_score", "_found", "key", "line", "position", "component", "node"]
+    docs = odd_documents.select("doc_id", "text", *[F.concat_ws("-", F.lit(n), "doc_id").alias(n) for n in names])
+    result = corpus_pipeline.STAGES[stage][1](spark, docs, os.path.join(data_root, "sf0.001"))
+    assert result.columns == docs.columns
+    rows = result.collect()
+    assert all(r[n] == "-".join([n, *([] if r.doc_id is None else [str(r.doc_id)])]) for r in rows for n in names)
+
+
 def test_pipeline_leaves_no_copies_and_no_leaks(spark, data_root):
     import corpus_pipeline
 

@@ -3,7 +3,8 @@
 Two spaced seeds, each a fixed mask of six words with gaps, are hashed at every word of the benchmark and
 of the documents. Whichever two words of a thirteen-word passage are replaced, one of the seeds
 falls beside them at some place, so equal hashes lead to every such passage. Around each hit, document and
-item are then compared word by word.
+item are then compared word by word. Items of fewer words have seeds without gaps, short enough to fall
+beside the one word that may be replaced.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from tillroll.llm.pieces import ragged_take
 from tillroll.llm.words import mix, slices, word_hashes
 
 SEEDS = ((0, 1, 2, 4, 5, 6), (0, 1, 4, 6, 7, 8))
-PASSAGE = 13  # words of the shortest passage that counts
-REPLACED = 2  # words of it that may differ
+PASSAGE = 13  # words of a passage that counts; a shorter item counts as a whole
+REPLACED = 2  # words of it that may differ, and in proportion for shorter items
+SHORTEST = 5  # words from which an item makes a document go; shorter ones turn up by chance
 BLOCK_BYTES = 16 << 20  # benchmark text that each task holds at once
 FOUND = "array<struct<item_id: bigint, matched: int, position: int>>"
 
@@ -37,13 +39,30 @@ def seed_hashes(words: np.ndarray, bounds: np.ndarray, seed: tuple[int, ...]) ->
     return mix(hashes), places
 
 
+def seeds_of(size: int) -> tuple[tuple[int, ...], ...]:
+    """The seeds that find an item of ``size`` words, whichever of its words are replaced, if as many as allowed."""
+    if size >= PASSAGE:
+        return SEEDS
+    return (tuple(range(size // (1 + REPLACED * size // PASSAGE))),)
+
+
 class BenchmarkIndex:
-    """The seeds of some benchmark items, sorted by hash."""
+    """The seeds of the benchmark items that have ``shortest`` words at least, sorted by hash."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array) -> None:
+    def __init__(self, ids: pa.Array, texts: pa.Array, shortest: int = 1) -> None:
         self.ids = ids
         self.words, self.bounds = word_hashes(texts)
-        found = [seed_hashes(self.words, self.bounds, seed) for seed in SEEDS]
+        sizes = np.minimum(np.diff(self.bounds), PASSAGE)
+        sizes_by_seed: dict[tuple[int, ...], list[int]] = {}
+        for size in np.unique(sizes[sizes >= max(shortest, 1)]).tolist():
+            for seed in seeds_of(size):
+                sizes_by_seed.setdefault(seed, []).append(size)
+        self.seeds = list(sizes_by_seed)
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for seed, served in sizes_by_seed.items():
+            hashes, places = seed_hashes(self.words, self.bounds, seed)
+            own = np.isin(np.repeat(sizes, np.diff(self.bounds))[places], served)
+            found.append((hashes[own], places[own]))
         hashes, places = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(hashes)
         self.hashes, self.places = hashes[order], places[order]
@@ -53,8 +72,8 @@ class BenchmarkIndex:
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text, item, words in common and first word of each passage found; one row for each text and item."""
         words, bounds = word_hashes(texts)
-        at, to = [], []
-        for seed in SEEDS:
+        at, to = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for seed in self.seeds:
             hashes, places = seed_hashes(words, bounds, seed)
             near = self.present[(hashes >> np.uint64(42)).astype(np.intp)]
             hashes, places = hashes[near], places[near]
@@ -84,7 +103,7 @@ class BenchmarkIndex:
         begins = np.arange(len(same))
         inside = begins + window <= np.repeat(starts + sizes, sizes)
         common = np.where(inside, sums[np.minimum(begins + window, len(same))] - sums[begins], 0)
-        enough = np.maximum.reduceat(common, starts) >= wanted - REPLACED * (wanted == PASSAGE)
+        enough = np.maximum.reduceat(common, starts) >= wanted - REPLACED * wanted // PASSAGE
         matched = sums[starts + sizes] - sums[starts]
         text, item, matched, position = (x[enough] for x in (text, item, matched, first + shift - bounds[text]))
         best = np.lexsort((position, -matched, item, text))
@@ -94,10 +113,10 @@ class BenchmarkIndex:
         return text[new], item[new], matched[new], position[new]
 
 
-def _finder(ids: pa.Array, texts: pa.Array) -> Column:
+def _finder(ids: pa.Array, texts: pa.Array, shortest: int) -> Column:
     @F.arrow_udf(FOUND)
     def find(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = BenchmarkIndex(ids, texts)
+        index = BenchmarkIndex(ids, texts, shortest)
         for array in arrays:
             parts = []
             for part in slices(iter([pa.record_batch([array], ["text"])])):
@@ -111,11 +130,12 @@ def _finder(ids: pa.Array, texts: pa.Array) -> Column:
     return find
 
 
-def leaked_items(text: str, benchmark: DataFrame) -> Column:
+def leaked_items(text: str, benchmark: DataFrame, shortest: int = 1) -> Column:
     """For each text, the benchmark items that it holds a passage of, as an array of structs.
 
     A passage is thirteen words in a row of which at most two differ; case and punctuation don't count. An
-    item of seven to twelve words must occur whole, shorter ones are never found. ``matched`` counts the
+    item of seven to twelve words must occur whole with at most one word replaced, a shorter one word for
+    word. Items of fewer than ``shortest`` words are left out. ``matched`` counts the
     words that agree where the item lies best, ``position`` is the word of the text where this begins. NULL
     and empty texts hold nothing. The benchmark goes to the tasks in blocks of bounded size.
     """
@@ -125,7 +145,7 @@ def leaked_items(text: str, benchmark: DataFrame) -> Column:
     found = [F.array().cast(FOUND)]
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found.append(_finder(own.column("item_id").combine_chunks(), own.column("text").combine_chunks())(text))
+        found.append(_finder(own.column("item_id").combine_chunks(), own.column("text").combine_chunks(), shortest)(text))
     return F.concat(*found)
 
 
@@ -135,7 +155,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.select("doc_id", F.inline("found"))
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of a benchmark item, with all their columns."""
-    found = documents.withColumn("_found", leaked_items("text", benchmark))
-    return found.where(F.size("_found") == 0).select(*documents.columns)
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """The documents that hold no passage of a benchmark item, with all their columns.
+
+    Items of fewer than ``shortest`` words don't count: ordinary texts hold such words too.
+    """
+    return documents.where(F.size(leaked_items("text", benchmark, shortest)) == 0)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.groups import connected_components, in_blocks, map_groups, spread_from
-from tillroll.llm.shared import written
+from tillroll.llm.shared import unused_name, written
 from tillroll.llm.words import mix, shingles, slices, table_word_hashes, word_hashes
 
 MIN_WORDS = 5  # a shorter line says too little to tell a changed copy from a coincidence
@@ -285,12 +285,18 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     All other lines stay as they are, in order, and so do other columns, but for ``n_chars``, which follows
     the text if it is there. NULL and empty texts stay.
     """
-    gone = repeated_lines(documents).groupBy("key").agg(F.collect_set("position").alias("_gone"))
-    rows = documents.withColumn("_key", _document_key()).join(gone.withColumnRenamed("key", "_key"), "_key", "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_gone", k))
-    rows = rows.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    rows = rows.where(F.col("_gone").isNull() | (F.trim("text") != ""))
+    key, gone = unused_name(documents, "_key"), unused_name(documents, "_gone")
+    found = repeated_lines(documents).groupBy(F.col("key").alias(key)).agg(F.collect_set("position").alias(gone))
+    rows = documents.withColumn(key, _document_key()).join(found, key, "left")
+
+    def kept(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+        return F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n")
+
+    text = F.transform(F.array(F.split("text", "\n")), kept)[0]
+    rows = rows.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(text))
+    rows = rows.where(F.col(gone).isNull() | (F.trim("text") != ""))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(length))
+        rows = rows.withColumn("n_chars", F.when(F.col(gone).isNull(), F.col("n_chars")).otherwise(length))
     return rows.select(*documents.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.groups import connected_components, in_blocks, map_groups, spread_from
-from tillroll.llm.shared import written
+from tillroll.llm.shared import unused_name, written
 from tillroll.llm.words import distinct, mix, shingles, slices, word_hashes
 
 HASHES = 128
@@ -227,7 +227,8 @@ def keep_one_per_group(documents: DataFrame, threshold: float = 0.8) -> DataFram
 
     Columns stay as they are; rows without an id come last, and of equal rows one stays.
     """
-    stay = near_copy_groups(documents, threshold).where("stays").select(F.col("key").alias("_text_key"))
-    first = F.row_number().over(Window.partitionBy("_text_key").orderBy(F.col("doc_id").asc_nulls_last()))
-    rows = documents.withColumn("_text_key", text_key()).withColumn("_nth", first).where("_nth = 1")
-    return rows.join(stay, "_text_key", "left_semi").select(*documents.columns)
+    key, nth = unused_name(documents, "_text_key"), unused_name(documents, "_nth")
+    stay = near_copy_groups(documents, threshold).where("stays").select(F.col("key").alias(key))
+    first = F.row_number().over(Window.partitionBy(key).orderBy(F.col("doc_id").asc_nulls_last()))
+    rows = documents.withColumn(key, text_key()).withColumn(nth, first).where(F.col(nth) == 1)
+    return rows.join(stay, key, "left_semi").select(*documents.columns)

@@ -160,4 +160,4 @@ def quality_score(text: str, model: QualityModel) -> Column:
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns."""
-    return documents.withColumn("_score", quality_score("text", model)).where(F.col("_score") >= threshold).select(*documents.columns)
+    return documents.where(quality_score("text", model) >= threshold)

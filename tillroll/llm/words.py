@@ -1,12 +1,15 @@
 """Hashes of words and word shingles for whole batches of texts, computed on flat numpy arrays.
 
-A word is a run of letters, digits or non-ASCII characters of the lower-cased text. Hashes depend on
-the words alone, so every executor computes the same ones.
+A word is a run of letters, marks and digits of the lower-cased text. In scripts that put no spaces between
+words, such as Chinese or Thai, each character is a word. Hashes depend on the words alone, so every executor
+computes the same ones.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,9 @@ SLICE_BYTES = 1 << 20  # text handled at once; a longer single text is handled a
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _WORD_BYTE = np.zeros(256, bool)
-_WORD_BYTE[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+_WORD_BYTE[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1)]] = True
+# Code points of scripts without spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -53,6 +58,39 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point 1 if it belongs to a word, 2 if it is a word of its own, else 0."""
+    kinds = np.fromiter((unicodedata.category(chr(c))[0] in "LMN" for c in range(0x40000)), np.uint8, 0x40000)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
+def _word_edges(raw: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last bytes of all words of lower-cased UTF-8, of which a new text begins at each of ``cuts``."""
+    inside = _WORD_BYTE[raw]
+    leads = np.flatnonzero(raw >= 0xC0)
+    if len(leads):
+        sizes = 2 + (raw[leads] >= 0xE0) + (raw[leads] >= 0xF0)
+        padded = np.concatenate([raw, np.zeros(3, np.uint8)]).astype(np.int32)
+        codes = padded[leads] & (0x7F >> sizes)
+        for k in range(1, 4):
+            codes = np.where(sizes > k, codes << 6 | padded[np.minimum(leads + k, len(raw))] & 0x3F, codes)
+        kinds = _character_kinds()[np.minimum(codes, 0x3FFFF)]
+        for k in range(4):
+            inside[leads[(sizes > k) & (kinds > 0)] + k] = True
+        alone = leads[kinds == 2]
+        cuts = np.concatenate([cuts, alone, alone + sizes[kinds == 2]])
+        cuts = cuts[(cuts > 0) & (cuts < len(raw))]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    begins[cuts] = inside[cuts]
+    ends[cuts - 1] = inside[cuts - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, text after text, and the offsets where each text's words begin."""
     lowered = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
@@ -65,14 +103,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not length:
         return np.zeros(0, np.uint64), np.zeros(len(lowered) + 1, np.int64)
     raw = np.frombuffer(data, np.uint8, length, origin)
-    inside = _WORD_BYTE[raw]
-    begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    ends[:-1] &= ~inside[1:]
-    cuts = bounds[(bounds > 0) & (bounds < length)]  # a word ends where its text ends
-    begins[cuts] = inside[cuts]
-    ends[cuts - 1] = inside[cuts - 1]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
+    begins, ends = _word_edges(raw, bounds[(bounds > 0) & (bounds < length)])  # a word ends where its text ends
     sums = np.zeros(length + 1, np.uint64)
     np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, length)[:length], out=sums[1:])
     inverse = _power_table(pow(_BASE, -1, 1 << 64), length)
