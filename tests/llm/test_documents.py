@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import html_text
-from tillroll.llm.fingerprints import fingerprint_documents
+from tillroll.llm.fingerprints import exact_containment, fingerprint_documents, merge, sketch
 from tillroll.llm.sharding import communication_matrix, shuffle_into_shards
 
 # A page made up for the test.
@@ -24,6 +25,21 @@ def test_article_without_what_surrounds_it(spark):
     assert sorted(found) == sorted([(1, text, len(text)), (2, "", 0), (3, "", 0), (4, "", 0), (1, text, len(text))])
 
 
+def test_parts_of_an_article_that_look_like_something_else(spark):
+    # Pages made up for the test.
+    said = [f"Sentence number {k} of the article says enough to be taken for running text." for k in range(12)]
+    block = "".join(f"<p>{s}</p>" for s in said[:10])
+    menu = "<div><ul>" + "".join(f'<li><a href="/{k}">Page {k}</a></li>' for k in range(20)) + "</ul></div>"
+    closing = "".join(f"<p>{s}</p>" for s in said[10:])
+    apart = f"<body>{menu}<div><div>{block}</div><div>{closing}</div></div>{menu}</body>"
+    assert html_text.main_text(apart) == "\n".join(said)
+    links = '<ul><li><a href="/a">First source</a></li><li><a href="/b">Second source</a></li></ul>'
+    listed = f"<body>{menu}<article>{block}{links}{closing}</article></body>"
+    assert html_text.main_text(listed) == "\n".join([*said[:10], "First source", "Second source", *said[10:]])
+    named = f'<article>{block}<p class="notice-period">Three months.</p><p class="social-history">It changed.</p><div class="cookie-notice">Cookies!</div></article>'
+    assert html_text.main_text(named) == "\n".join([*said[:10], "Three months.", "It changed."])
+
+
 def test_shards_are_even_and_without_gaps(spark, odd_documents):
     rows = shuffle_into_shards(odd_documents.drop("text"), 4).collect()
     by_shard = {k: sorted(r.slot for r in rows if r.shard == k) for k in range(4)}
@@ -55,6 +71,33 @@ def test_fingerprints_of_edited_texts(spark, odd_documents):
     assert fingerprint_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_excerpts_lie_in_the_long_text(spark):
+    words = [f"w{k}" for k in range(2000)]
+    rows = []
+    for k in range(0, 1900, 10):  # each excerpt stands before the long text
+        rows += [(k, " ".join(words[k : k + 9])), (k + 1, " ".join(words))]
+    found = fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id % 10 = 0")
+    assert {r.near_next for r in found.collect()} == {1.0}
+
+
+def test_likeness_and_merged_sketches_against_sets_of_shingles(spark):
+    def runs(text):
+        words = text.lower().split()
+        return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("abc", k=rng.choice([0, 1, 4, 5, 7, 12, 400]))) for _ in range(60)]
+    pairs = spark.createDataFrame([(x, y) for x in texts for y in texts[:20]], "a string, b string")
+    a, b = F.col("a"), F.col("b")
+    merged, every = merge(sketch(a), sketch(b)), F.array_sort(F.array_union(sketch(a, 1), sketch(b, 1)))
+    rows = pairs.select("a", "b", exact_containment(a, b).alias("share"), merged.alias("merged"), every.alias("every"))
+    for r in rows.collect():
+        first, second = runs(r.a), runs(r.b)
+        least = min(len(first), len(second))
+        assert r.share == pytest.approx(len(first & second) / least if least else float(first == second))
+        assert r.merged == ([h for h in r.every if h < 16**12 // 4] or r.every[:1])
+
+
 @pytest.mark.parametrize("stage", range(4))
 def test_stages_keep_the_columns_and_accept_odd_rows(spark, data_root, odd_documents, stage):
     import corpus_pipeline

@@ -1,8 +1,10 @@
 """Document fingerprints whose size follows the text, from which containment can be estimated.
 
 Of all hashes of five-word shingles, those below a fixed fraction of the hash range are kept. The same
-rule holds for every document, so the sketch of a union is the union of sketches, and a short text can
-be found inside a long one. Everything is a built-in column function.
+rule holds for every document, so sketches can be merged, and a short text can be found inside a long one.
+A text without any hash below the limit keeps its smallest one as a stand-in, which tells texts apart but
+says nothing about containment; such short texts are compared shingle by shingle. Everything is a built-in
+column function.
 """
 
 from __future__ import annotations
@@ -17,11 +19,10 @@ RANGES = 512  # ranges of the ordering column that are sorted apart
 
 
 def sketch(text: Column, fraction: float = FRACTION) -> Column:
-    """Ascending distinct shingle hashes below ``fraction`` of the range, and always the smallest one.
+    """Ascending distinct shingle hashes below ``fraction`` of the range; if there are none, the smallest hash.
 
     Words are separated by white space and compared in lower case. A text of fewer than five words is
-    one shingle; a text without words, and NULL, has none. The smallest hash lets short texts be
-    compared too.
+    one shingle; a text without words, and NULL, has none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
     return F.transform(F.array(words), lambda w: _below(_shingle_hashes(w), fraction))[0]
@@ -48,25 +49,37 @@ def _below(hashes: Column, fraction: float) -> Column:
     return F.transform(F.array(hashes), kept)[0]
 
 
+def merge(a: Column, b: Column, fraction: float = FRACTION) -> Column:
+    """The sketch of all shingles of two documents, from their sketches."""
+    return _below(F.array_union(a, b), fraction)
+
+
 def as_text(hashes: Column) -> Column:
     """A sketch as a string of fixed-width hexadecimal numbers."""
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), DIGITS, "0")), "")
 
 
-def containment(a: Column, b: Column) -> Column:
+def containment(a: Column, b: Column, fraction: float = FRACTION) -> Column:
     """Estimated share of the smaller document's shingles that the other has too: 0 to 1.
 
-    Two documents without words are alike (1); one without words is in no other (0).
+    Two documents without words are alike (1); one without words is in no other (0). NULL if a sketch holds
+    only a stand-in, from which nothing can be told: see ``exact_containment``.
     """
+    limit = int(fraction * 16**DIGITS)
     least = F.least(F.size(a), F.size(b))
     return (
         F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
         .when(least == 0, 0.0)
-        .otherwise(F.size(F.array_intersect(a, b)) / least)
+        .when((F.get(a, F.lit(0)) < limit) & (F.get(b, F.lit(0)) < limit), F.size(F.array_intersect(a, b)) / least)
         .cast("double")
     )
 
 
+def exact_containment(a: Column, b: Column) -> Column:
+    """The share that ``containment`` estimates, from all shingles of two texts."""
+    return F.transform(F.array(F.struct(sketch(a, 1).alias("a"), sketch(b, 1).alias("b"))), lambda s: containment(s.a, s.b, 1))[0]
+
+
 def with_next(df: DataFrame, order: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>``: the value in the row that follows by ``order``; the first follows the last.
 
@@ -110,12 +123,16 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     rows = with_next(rows.withColumn("hashes", sketch(F.col("text"))), "doc_id", ["text", "hashes"])
     rows = rows.withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
     rows = rows.withColumn("edited_hashes", sketch(F.col("edited")))
+
+    def likeness(text: str, hashes: str) -> Column:
+        return F.coalesce(containment(F.col("hashes"), F.col(hashes)), exact_containment(F.col("text"), F.col(text)))
+
     return rows.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("hashes")).alias("fingerprint"),
         as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
-        containment(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        containment(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
+        likeness("edited", "edited_hashes").alias("near_edited"),
+        likeness("next_text", "next_hashes").alias("near_next"),
     )

@@ -37,9 +37,11 @@ SKIPPED_NAMES = frozenset(
     " popup promo promoted promotion related replies respond share sharing sidebar social sponsor sponsored subscribe"
     " toolbar widget".split()
 )
+PASSAGES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption table td th tr".split())  # named for what they say
 CONTAINERS = frozenset("article main section div td body".split())
 HEADINGS = frozenset("h1 h2".split())
 SIGMA = 2.0
+GAP = 5  # lines without content that may lie within a cluster
 
 
 class _Lines(HTMLParser):
@@ -72,7 +74,7 @@ class _Lines(HTMLParser):
             return not inside
         for name, value in attrs:
             if name in ("class", "id") and value:
-                words = set(re.split(r"[^a-z]+", value.lower()))
+                words = set(value.lower().split() if tag in PASSAGES else re.split(r"[^a-z]+", value.lower()))
                 if SKIPPED_NAMES & words or "header" in words and not inside:
                     return True
             if name == "role" and value and value.lower() in SKIPPED_ROLES:
@@ -162,23 +164,30 @@ def main_text(html: str | None) -> str:
     content = (smoothed >= min(smoothed.std(), smoothed.max())) & (plain > 0)
     if not content.any():
         content = plain == plain.max()
-    # The region: the innermost container with nearly all text of the content lines.
-    mass: dict[int, float] = {}
-    for (_, _, _, path, _), size, own in zip(lines, plain, content):
-        if own:
-            for container in path:
-                mass[container] = mass.get(container, 0) + size
-    total = plain[content].sum()
-    holding = [c for c, size in mass.items() if size >= 0.9 * total]
-    region = min((c for c in holding if c in parser.articles), default=max(holding, default=0))
-    inside = [not region or region in path for *_, path, _ in lines]
+    # The region: the innermost container with all content lines of the main cluster.
+    marked = np.flatnonzero(content)
+    clusters = np.split(marked, np.flatnonzero(np.diff(marked) > GAP) + 1)
+    cluster = max(clusters, key=lambda own: plain[own].sum())
+    paths = [path for *_, path, _ in lines]
+    around = [c for c in paths[cluster[0]] if all(c in paths[k] for k in cluster)]
+    total = plain[cluster].sum()
+    held = {c: sum(plain[k] for k in cluster if c in paths[k]) for c in parser.articles}
+    article = min((c for c, size in held.items() if size >= 0.9 * total), default=None)
+    if article is not None:  # what stands beside an article element is no part of it
+        inside = [article in path for path in paths]
+    else:
+        # Parts of the region before and behind the cluster stay if they hold some of it.
+        depth = len(around)
+        parts = {path[: depth + 1] for path in (paths[k] for k in cluster)}
+        inside = [
+            path[:depth] == tuple(around) and (cluster[0] <= k <= cluster[-1] or path[: depth + 1] in parts)
+            for k, path in enumerate(paths)
+        ]
     first = inside.index(True)
     while first and lines[first - 1][4] in HEADINGS:  # a title that stands before its container
         first -= 1
         inside[first] = True
-    return "\n".join(
-        text for (text, linked, _, _, tag), own in zip(lines, inside) if own and not (tag == "li" and linked >= len(text))
-    )
+    return "\n".join(line[0] for line, own in zip(lines, inside) if own)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

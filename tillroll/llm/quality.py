@@ -24,7 +24,7 @@ from tillroll.llm.words import shingles, slices, word_hashes
 
 FIT_ROWS = 40_000  # documents that the model is fitted to at most, about
 THRESHOLD = 0.7  # scores from here on are good
-QUANTILES = (0.01, 0.03, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 0.99)  # of each feature; finer at the ends, where bad text lies
+QUANTILES = tuple(k / 32 for k in range(1, 32))  # of each feature: where its bins meet
 BINS = len(QUANTILES) + 1
 STEPS = 400
 _KINDS = ["lower", "upper", "digit", "space", "break", "stop", "comma", "symbol", "other", "inner"]
