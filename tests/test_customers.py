@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from tillroll.plans.customers import cohort_retention, match_returns, reorder_prediction
+from tillroll.plans.customers import cohort_retention, match_returns, popular_products, recommend_products, reorder_prediction
 
 LINES = "invoice_no string, stock_code string, customer_id string, invoice_date timestamp_ntz, quantity long"
 ORDERS = "customer_id string, invoice_date timestamp_ntz, order_quantity long"
@@ -71,3 +71,39 @@ def test_predictions_without_a_past(spark):
     assert reorder_prediction(orders(spark).limit(0)).count() == 0
     few = spark.createDataFrame([("a", dt.datetime(2023, 1, 1), 1), ("b", dt.datetime(2023, 3, 1), 1)], ORDERS)
     assert [(r["customer_id"], r["ordered"]) for r in reorder_prediction(few).collect()] == [("a", False)]
+
+
+def test_recommended_products_are_new_to_the_customer_and_rest_on_the_past(spark):
+    rng = random.Random(4)
+    start, cut_off = dt.datetime(2023, 1, 1), dt.datetime(2023, 4, 11)
+    rows = [("last", "A0", "c0", cut_off + dt.timedelta(days=30), 1)]
+    for k in range(3000):
+        kind = rng.randrange(2)  # customers of two kinds, each with products of its own
+        customer = rng.choice([f"c{2 * rng.randrange(60) + kind}"] * 9 + [None])
+        code = f"{'AB'[kind]}{int(rng.random() ** 2 * 40)}"
+        rows.append((f"i{k}", rng.choice([code] * 9 + ["POST"]), customer, start + dt.timedelta(days=rng.randrange(130)), rng.choice([1, 2, -1])))
+    rows += [("x", f"A{k}", "all", start, 1) for k in range(40)] + [("y", None, "c1", start, 1), ("z", "A1", "c1", None, 1)]
+    fees = spark.createDataFrame([("POST",)], "stock_code string")
+    found = [tuple(r) for r in recommend_products(spark.createDataFrame(rows, LINES), fees).collect()]
+
+    valid = [(who, code, when) for _, code, who, when, quantity in rows if who and code not in (None, "POST") and when and quantity > 0]
+    before = {(who, code) for who, code, when in valid if when < cut_off}
+    later = {(who, code) for who, code, when in valid if when >= cut_off}
+    sold, buyers = {code for _, code in before}, {who for who, _ in before}
+    for who in buyers:
+        own = sorted((rank, code, again) for customer, rank, code, again in found if customer == who)
+        new = sold - {code for customer, code in before if customer == who}
+        assert [rank for rank, *_ in own] == list(range(1, min(10, len(new)) + 1))
+        assert len({code for _, code, _ in own} & new) == len(own)
+        assert all(again == ((who, code) in later) for _, code, again in own)
+    assert {who for who, *_ in found} <= buyers
+    by_buyers = sorted(sold, key=lambda code: (-sum(c == code for _, c in before), code))
+    places = popular_products(spark.createDataFrame(list(before), "customer_id string, stock_code string")).collect()
+    assert [r.stock_code for r in sorted(places, key=lambda r: r.place)] == by_buyers
+    plain = sum((who, code) in later for who in buyers for code in [c for c in by_buyers if (who, c) not in before][:10])
+    assert sum(again for *_, again in found) > plain  # better than the same popular products for all
+
+    changed = [row for row in rows if not row[3] or row[3] < cut_off] + [rows[0]]
+    again = recommend_products(spark.createDataFrame(changed, LINES), fees).collect()
+    assert sorted(r[:3] for r in again) == sorted(r[:3] for r in found)
+    assert recommend_products(spark.createDataFrame([], LINES), fees).count() == 0

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tillroll.catalog import columns, raw_events
+from tillroll.catalog import columns, quality, raw_events, reports
 from tillroll.operators import dedup_latest
 from tillroll.plans import marts, staging
 from tillroll.sources import read_raw_events
@@ -33,3 +33,9 @@ def test_models_run_without_python_workers(spark, small_tables):
     for model in (staged, marts.fct_orders(staged), marts.dim_products(staged), marts.dim_customers(staged)):
         plan = plan_of(model)
         assert "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_branches_share_one_deduplication(spark, small_tables):
+    for query in (quality.quality_suite, quality.check_relationships, quality.quality_profile, reports.daily_sales_totals, reports.fee_share_by_month):
+        read = query(spark, small_tables).inputFiles()
+        assert read and not any("raw_events" in name for name in read)  # all branches start from stored rows

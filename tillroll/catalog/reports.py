@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.time import utc_now
 from ..plans import customers, history, ingest, marts, reports, staging
 from . import fee_codes, landing_rows, raw_events
+from .models import stg_events
 
 # Example invoice day for the load report.
 EXAMPLE_LOAD_DAY = dt.date(2023, 12, 5)
@@ -36,7 +37,7 @@ def returns_by_product(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fee_share_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    lines = marts.fct_order_lines(_stg(spark, tables))
+    lines = marts.fct_order_lines(stg_events(spark, tables))
     return reports.fee_share_by_month(lines, fee_codes(spark, tables))
 
 
@@ -57,7 +58,7 @@ def product_description_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_sales_totals(spark: SparkSession, tables: str) -> DataFrame:
-    stg = _stg(spark, tables)
+    stg = stg_events(spark, tables)
     return reports.daily_sales_totals(marts.fct_orders(stg), marts.fct_order_lines(stg))
 
 

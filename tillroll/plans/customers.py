@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_start
+from ..operators import top_n_per_group
+from .mining import similar_products
+from .reports import non_fee_lines
 
 
 def match_returns(lines: DataFrame) -> DataFrame:
@@ -119,3 +122,55 @@ def reorder_prediction(orders: DataFrame, horizon: dt.timedelta = dt.timedelta(d
     steps = [VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features"), LogisticRegression(regParam=0.001)]
     scored = Pipeline(stages=steps).fit(past).transform(now)
     return scored.select("customer_id", vector_to_array("probability")[1].alias("score"), "ordered")
+
+
+def popular_products(buyers: DataFrame) -> DataFrame:
+    """One row per stock code of distinct (customer, code) rows: its ``buyers`` and its place by them, from 1.
+
+    Ties go to the smaller code.  Codes are numbered among those with as many buyers, behind all with more.
+    """
+    codes = buyers.groupBy("stock_code").agg(F.count(F.lit(1)).alias("buyers"))
+    sizes = codes.groupBy("buyers").agg(F.count(F.lit(1)).alias("codes"))
+    above = F.sum("codes").over(Window.orderBy(F.col("buyers").desc())) - F.col("codes")
+    within = F.row_number().over(Window.partitionBy("buyers").orderBy("stock_code"))
+    placed = codes.join(sizes.select("buyers", above.alias("above")), "buyers")
+    return placed.select("stock_code", "buyers", (F.col("above") + within).cast("int").alias("place"))
+
+
+def recommend_products(
+    lines: DataFrame, fee_codes: DataFrame, n: int = 10, horizon: dt.timedelta = dt.timedelta(days=30)
+) -> DataFrame:
+    """The ``n`` products that each known customer is likeliest to buy next, and whether they did.
+
+    The last ``horizon`` of the purchases is held out: recommendations rest on earlier ones alone.  A product
+    scores by its number of buyers, raised by how alike its buyers are to those of the products that the customer
+    bought (``similar_products``).  Products bought before never come up.
+
+    Whoever bought k products has n others among the k + n most popular ones, so these and the similar products
+    are all that needs a score; customers are never paired with the whole catalogue.
+    """
+    known = F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull() & (F.col("quantity") > 0)
+    bought = non_fee_lines(lines.where(known), fee_codes).select("customer_id", "stock_code", "invoice_date")
+    bought = bought.groupBy("customer_id", "stock_code").agg(
+        F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")
+    ).where(F.col("stock_code").isNotNull()).checkpoint()
+    end = bought.agg(F.max("last")).first()[0]
+    cut_off = F.lit(None if end is None else end - horizon).cast("timestamp_ntz")
+    before = bought.where(F.col("first") < cut_off).select("customer_id", "stock_code").checkpoint()
+    popular = popular_products(before).checkpoint()
+
+    counts = before.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("codes"))
+    places = counts.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("codes") + n)).alias("place"))
+    common = places.join(popular, "place").select("customer_id", "stock_code", F.lit(0.0).alias("similarity"))
+    alike = before.join(similar_products(before, 2 * n), "stock_code")
+    alike = alike.select("customer_id", F.col("similar_code").alias("stock_code"), "similarity")
+    offered = common.unionByName(alike).groupBy("customer_id", "stock_code").agg(F.sum("similarity").alias("similarity"))
+    offered = offered.join(before, ["customer_id", "stock_code"], "left_anti").join(counts, "customer_id")
+    scored = offered.join(popular, "stock_code").select(
+        "customer_id", "stock_code", (F.col("buyers") * (1 + F.col("similarity") / F.col("codes"))).alias("score")
+    )
+    best = top_n_per_group(scored, ["customer_id"], [F.col("score").desc(), F.col("stock_code")], n, "rank")
+    later = bought.where(F.col("last") >= cut_off).select("customer_id", "stock_code", F.lit(True).alias("again"))
+    return best.join(later, ["customer_id", "stock_code"], "left").select(
+        "customer_id", "rank", "stock_code", F.coalesce("again", F.lit(False)).alias("bought")
+    )
