@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from tillroll.plans.customers import cohort_retention, match_returns, popular_products, recommend_products, reorder_prediction
 
 LINES = "invoice_no string, stock_code string, customer_id string, invoice_date timestamp_ntz, quantity long"
@@ -67,6 +70,16 @@ def test_scores_rest_on_earlier_orders_and_tell_who_comes_back(spark):
     assert again == {c: r["score"] for c, r in found.items()}
 
 
+def test_prediction_works_after_an_observed_job(spark):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("rows")).collect()
+    assert rows.get == {"rows": 3}
+    # A customer lost long ago gives the regression a second outcome to learn from.
+    lost = spark.createDataFrame([("lost", dt.datetime(2023, 2, 1), 1)], ORDERS)
+    found = {r["customer_id"]: r["score"] for r in reorder_prediction(orders(spark).union(lost)).collect()}
+    assert 0 <= found["lost"] < 0.5 < found["c1"] <= 1
+
+
 def test_predictions_without_a_past(spark):
     assert reorder_prediction(orders(spark).limit(0)).count() == 0
     few = spark.createDataFrame([("a", dt.datetime(2023, 1, 1), 1), ("b", dt.datetime(2023, 3, 1), 1)], ORDERS)

@@ -104,10 +104,8 @@ def reorder_prediction(orders: DataFrame, horizon: dt.timedelta = dt.timedelta(d
     from the same question asked one horizon earlier.  Where that past has no two kinds of customers to learn from, the
     number of orders in the time since the first is the score.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     known = orders.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
     known = known.select("customer_id", "invoice_date").checkpoint()
@@ -119,9 +117,11 @@ def reorder_prediction(orders: DataFrame, horizon: dt.timedelta = dt.timedelta(d
     now = _with_outcome(known, cut_off, None)
     if past.select("label").distinct().count() < 2:
         return now.select("customer_id", F.col("log_orders_a_month").alias("score"), "ordered")
-    steps = [VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features"), LogisticRegression(regParam=0.001)]
-    scored = Pipeline(stages=steps).fit(past).transform(now)
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("score"), "ordered")
+    features = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features")
+    model = LogisticRegression(regParam=0.001).fit(features.transform(past))
+    # Only the weights go to the tasks: a fitted model holds its session, which can't be sent once it has observed a write.
+    weighted = sum(float(weight) * F.col(name) for name, weight in zip(ORDER_FEATURES, model.coefficients)) + model.intercept
+    return now.select("customer_id", (1 / (1 + F.exp(-weighted))).alias("score"), "ordered")
 
 
 def popular_products(buyers: DataFrame) -> DataFrame:
