@@ -13,8 +13,10 @@ def plan_of(df) -> str:
 
 
 def test_dedup_cuts_each_key_to_one_row_before_the_shuffle(spark, small_tables):
+    """Rows reach their tasks unsorted, and nothing but the latest row of each key goes on to later shuffles."""
     plan = plan_of(dedup_latest(read_raw_events(spark, f"{small_tables}/raw_events.parquet")))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    cut, exchange, scan = plan.partition("Exchange hashpartitioning(invoice_no")
+    assert exchange and "WindowGroupLimit" in cut and "Exchange" not in cut + scan and "Sort" not in scan
 
 
 def test_day_filter_reaches_the_parquet_scan(spark, small_tables):
