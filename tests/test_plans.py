@@ -19,6 +19,11 @@ def test_dedup_cuts_each_key_to_one_row_before_the_shuffle(spark, small_tables):
     assert exchange and "WindowGroupLimit" in cut and "Exchange" not in cut + scan and "Sort" not in scan
 
 
+def test_repeated_rows_are_counted_after_one_exchange(spark, small_tables):
+    cut, exchange, scan = plan_of(reports.exact_duplicate_rows(spark, small_tables)).partition("Exchange hashpartitioning(invoice_no")
+    assert exchange and "Aggregate" in cut and "Exchange" not in cut + scan and "Aggregate" not in scan
+
+
 def test_day_filter_reaches_the_parquet_scan(spark, small_tables):
     plan = plan_of(columns.event_date_filter(spark, small_tables, dt.date(2023, 6, 1)))
     assert "PushedFilters: [IsNotNull(invoice_date), GreaterThanOrEqual(invoice_date" in plan

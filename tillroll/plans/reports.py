@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import event_date, month_start
 from ..operators import top_n_per_group
-from ..schemas import BUSINESS_KEY, RAW_COLUMNS
+from ..schemas import BUSINESS_KEY, INVOICE, RAW_COLUMNS
 
 
 def lines_with_country(stg: DataFrame) -> DataFrame:
@@ -104,8 +104,12 @@ def load_latency(raw: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that occur more than once, compared on all columns, with their copy count."""
-    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Raw rows that occur more than once, compared on all columns, with their copy count.
+
+    Hardly any row repeats, so counting starts after the exchange, where a task holds few rows.  Lines of one
+    invoice go to the same task side by side, and their repeated values compress well.
+    """
+    copies = raw.repartition(*INVOICE).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return copies.select(
         "invoice_no", "stock_code", "invoice_date", "ingested_at", "source_file", "source_row_number", "copies"
     )
