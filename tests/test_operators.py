@@ -1,12 +1,14 @@
 import itertools
 import random
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import co_occurrence_counts, first_non_null_description, position_in_group
+from tillroll.operators.pairs import _count_unit_pairs
 from tillroll.operators.ranking import percent_rank_by
 from tillroll.plans import mining
 
@@ -83,6 +85,12 @@ def test_co_occurrence_counts_split_large_groups_exactly(spark):
         assert {(r["item_a"], r["item_b"]): r["groups"] for r in got.collect()} == expected
 
 
+def test_partial_pair_counts_do_not_grow_with_the_groups():
+    groups = pd.DataFrame({"low": 0, "high": 0, "share": 0, "left": [[2, 0, 1]] * 500, "right": [[]] * 500})
+    found = pd.concat(_count_unit_pairs([groups, groups], width=3, budget=10))
+    assert found[["place_a", "place_b", "groups"]].values.tolist() == [[0, 1, 1000], [0, 2, 1000], [1, 2, 1000]]
+
+
 def test_similar_products_match_brute_force(spark):
     import math
 

@@ -2,75 +2,64 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAIR_COUNT_SCHEMA = "item_a string, item_b string, groups long"
+PAIR_COUNT_SCHEMA = "low int, high int, place_a int, place_b int, groups long"
+TASKS_PER_CORE = 4
 
 
-def _flush(units, out):
-    """Count the pairs of a batch of units at once and append one frame of distinct pairs."""
+def _count_unit_pairs(batches, width: int, budget: int):
+    """Executor side: one row per distinct pair of each unit, from groups sorted by unit.
+
+    A unit compares two blocks of items, or one block within.  Items are
+    places in their block, so a pair is a cell of a ``width`` by ``width``
+    table that all groups of the unit add to; pairs are collected up to
+    ``budget`` before they are added.
+    """
     import numpy as np
     import pandas as pd
 
-    values = [v for _, left, right in units for v in (left, right) if v.size]
-    if not values:
-        return
-    codes, uniques = pd.factorize(np.concatenate(values), sort=True)
-    k = np.int64(len(uniques))
-    encoded, pos = [], 0
-    for same, left, right in units:
-        li = codes[pos : pos + left.size].astype(np.int64)
-        pos += left.size
-        ri = codes[pos : pos + right.size].astype(np.int64)
-        pos += right.size
-        if same:
-            if li.size > 1:
-                li = np.unique(li)
-                i, j = np.triu_indices(li.size, k=1)
-                encoded.append(li[i] * k + li[j])
-        elif li.size and ri.size:
-            a = np.repeat(li, ri.size)
-            b = np.tile(ri, li.size)
-            encoded.append(np.minimum(a, b) * k + np.maximum(a, b))
-    if not encoded:
-        return
-    pairs, counts = np.unique(np.concatenate(encoded), return_counts=True)
-    out.append(
-        pd.DataFrame({"item_a": uniques[pairs // k], "item_b": uniques[pairs % k], "groups": counts.astype("int64")})
-    )
+    triangle = functools.lru_cache(maxsize=64)(lambda n: np.triu_indices(n, k=1))
+    unit, table, pending, work = None, None, [], 0
 
+    def add():
+        nonlocal pending, work
+        if pending:
+            table[:] += np.bincount(np.concatenate(pending), minlength=len(table))
+            pending, work = [], 0
 
-def _count_unit_pairs(batches, budget: int):
-    """Executor side: pairs of the units in one task, counted in batches of about ``budget`` pairs.
+    def counted():
+        add()
+        cells = np.flatnonzero(table)
+        for start in range(0, len(cells), 1_000_000):
+            part = cells[start : start + 1_000_000]
+            columns = {"low": unit[0], "high": unit[1], "place_a": part // width, "place_b": part % width, "groups": table[part]}
+            yield pd.DataFrame(columns)
 
-    A unit is either one block of a group (``same``: all pairs inside
-    ``left``) or two blocks of the same group (every left item with every
-    right item; either block may be empty).  Items are factorized to
-    integers per batch, pairs are encoded as one int64 and counted with
-    ``numpy.unique``, so the task emits one row per distinct pair of the
-    batch, and memory stays bounded however many units the task holds.
-    """
-    import numpy as np
-
-    pending, work = [], 0
     for pdf in batches:
-        for same, left, right in zip(pdf["__same"], pdf["__left"], pdf["__right"]):
-            left = np.asarray(left, dtype=object)
-            right = np.asarray(right, dtype=object)
-            pending.append((bool(same), left, right))
-            work += left.size * (left.size - 1) // 2 if same else left.size * right.size
+        for low, high, share, left, right in zip(pdf["low"], pdf["high"], pdf["share"], pdf["left"], pdf["right"]):
+            if unit != (low, high, share):
+                if unit is not None:
+                    yield from counted()
+                unit, table = (low, high, share), np.zeros(width * width, np.int64)
+            left = np.asarray(left, np.int64)
+            if low == high:
+                left = np.sort(left)
+                i, j = triangle(len(left))
+                pairs = left[i] * width + left[j]
+            else:
+                pairs = (left[:, None] * width + np.asarray(right, np.int64)).ravel()
+            if len(pairs):
+                pending.append(pairs)
+                work += len(pairs)
             if work >= budget:
-                out = []
-                _flush(pending, out)
-                yield from out
-                pending, work = [], 0
-    if pending:
-        out = []
-        _flush(pending, out)
-        yield from out
+                add()
+    if unit is not None:
+        yield from counted()
 
 
 def co_occurrence_counts(
@@ -85,16 +74,16 @@ def co_occurrence_counts(
     """For every unordered pair of items (``item_a < item_b``), the number of groups holding both.
 
     ``members`` holds (group, item) rows; repeats and NULLs are ignored.
-    Groups of up to ``block_items`` items are counted whole.  A larger
-    group is cut into hashed blocks of about that size, and each pair of
-    its blocks becomes a unit of its own, so one hot group (a customer
-    who bought most of the catalogue, a huge invoice) is spread over many
-    tasks instead of one, and no task ever holds more than two blocks of
-    it.  The number of tasks follows the total pair work (the sum of
-    squared group sizes, one small aggregate), each task pre-aggregates
-    its pairs, and only those partial counts are shuffled and summed.
-    The distinct members are checkpointed once, since both the sizing
-    aggregate and the counting read them; a caller that already holds
+    The items are cut into hashed blocks of about ``block_items``, and each
+    pair of blocks is a unit that counts its pairs over all groups in one
+    table.  So a task sends on each distinct pair once, however many groups
+    hold it, and a hot group (a customer who bought most of the catalogue, a
+    huge invoice) is spread over all units.  A row goes to as many units as
+    there are blocks.  Where units are fewer than the cores can use, their
+    groups are dealt to several shares, one for ``pairs_per_task`` pairs and
+    a few per core at most; their counts are summed.
+    The distinct members are checkpointed once, since several steps
+    read them; a caller that already holds
     distinct, non-NULL, checkpointed members passes
     ``members_are_distinct=True`` to skip that step.  The counts are
     exact; string items compare in binary order.
@@ -102,30 +91,35 @@ def co_occurrence_counts(
     pairs = members.select(F.col(group).alias("__g"), F.col(item).cast("string").alias("__i"))
     if not members_are_distinct:
         pairs = pairs.where(F.col("__g").isNotNull() & F.col("__i").isNotNull()).distinct().checkpoint()
-    sizes = pairs.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"))
-    sizes = sizes.withColumn("__m", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(block_items))).cast("int"))
-    work = sizes.agg(F.sum(F.col("__n").cast("double") * (F.col("__n") - 1) / 2).alias("w")).first()["w"] or 0.0
-    tasks = max(members.sparkSession.sparkContext.defaultParallelism, math.ceil(work / pairs_per_task))
-    blocked = pairs.join(sizes, "__g").withColumn("__b", F.pmod(F.xxhash64("__i"), F.col("__m")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("__m") - 1)).alias("__o")
-    spread = blocked.select("__g", "__i", "__b", other)
-    units = (
-        spread.select(
-            "__g",
-            "__i",
-            "__b",
-            F.least("__b", "__o").alias("__lo"),
-            F.greatest("__b", "__o").alias("__hi"),
-        )
-        .repartition(tasks, "__g", "__lo", "__hi")
-        .groupBy("__g", "__lo", "__hi")
-        .agg(
-            F.collect_list(F.when(F.col("__b") == F.col("__lo"), F.col("__i"))).alias("__left"),
-            F.collect_list(F.when((F.col("__b") == F.col("__hi")) & (F.col("__lo") != F.col("__hi")), F.col("__i"))).alias(
-                "__right"
-            ),
-        )
-        .select((F.col("__lo") == F.col("__hi")).alias("__same"), "__left", "__right")
+    items = pairs.select("__i").distinct()
+    blocks = max(1, math.ceil(items.count() / block_items))
+    items = items.withColumn("block", F.pmod(F.xxhash64("__i"), F.lit(blocks)).cast("int"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("__i")) - 1
+    items = items.withColumn("place", place).checkpoint()
+    width = (items.agg(F.max("place")).first()[0] or 0) + 1
+    sizes = pairs.groupBy("__g").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    work = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0.0
+    units = blocks * (blocks + 1) // 2
+    tasks = min(math.ceil(work / pairs_per_task), TASKS_PER_CORE * members.sparkSession.sparkContext.defaultParallelism)
+    shares = max(1, math.ceil(tasks / units))
+
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    spread = pairs.join(items, "__i").select("__g", "block", "place", other)
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    share = F.pmod(F.xxhash64("__g"), F.lit(shares)).cast("int")
+    spread = spread.select("__g", "block", "place", low.alias("low"), high.alias("high"), share.alias("share"))
+    unit = ["low", "high", "share"]
+    in_low = F.col("block") == F.col("low")
+    grouped = (
+        spread.repartition(units * shares, *unit)
+        .groupBy(*unit, "__g")
+        .agg(F.collect_list(F.when(in_low, F.col("place"))).alias("left"), F.collect_list(F.when(~in_low, F.col("place"))).alias("right"))
+        .select(*unit, "left", "right")
+        .sortWithinPartitions(*unit)
     )
-    counted = units.mapInPandas(lambda it: _count_unit_pairs(it, pairs_per_batch), PAIR_COUNT_SCHEMA)
-    return counted.groupBy("item_a", "item_b").agg(F.sum("groups").alias("groups"))
+    counted = grouped.mapInPandas(lambda batches: _count_unit_pairs(batches, width, pairs_per_batch), PAIR_COUNT_SCHEMA)
+    counts = counted.groupBy("low", "high", "place_a", "place_b").agg(F.sum("groups").alias("groups"))
+    first = items.select(F.col("block").alias("low"), F.col("place").alias("place_a"), F.col("__i").alias("a"))
+    second = items.select(F.col("block").alias("high"), F.col("place").alias("place_b"), F.col("__i").alias("b"))
+    named = counts.join(F.broadcast(first), ["low", "place_a"]).join(F.broadcast(second), ["high", "place_b"])
+    return named.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "groups")
