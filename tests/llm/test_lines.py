@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from tillroll.llm import lines
 from tillroll.llm.lines import drop_repeated_lines, edit_distance
 
 FIRST = "The quick brown fox jumps over the lazy dog near the river"
@@ -58,6 +61,20 @@ def test_lines_with_a_fifth_of_the_words_changed_are_found(spark):
     assert sorted(r.doc_id for r in left.collect()) == [k for k, _, similar in sorted(rows) if not similar]
 
 
+def test_chance_does_not_tie_unlike_long_lines_together():
+    rng = random.Random(3)
+    texts = [[f"w{int(rng.paretovariate(0.2))}" for _ in range(150)] for _ in range(1000)]
+    texts += [[f"x{k}" if k % 5 == 2 else word for k, word in enumerate(text)] for text in texts[:20]]
+    keys = list(range(len(texts)))
+    documents = pa.record_batch({"doc_id": keys, "key": keys, "text": [" ".join(text) for text in texts]})
+    hashed = pa.Table.from_batches(lines._line_hashes([documents]))
+    met = hashed.append_column("unit", pa.array([0] * len(texts)))
+    line = dict(zip(hashed["line"].to_pylist(), hashed["key"].to_pylist()))
+    links = {frozenset((line[a], line[b])) for a, b in zip(*lines._close_marks(met).to_pydict().values())}
+    assert links >= {frozenset((k, 1000 + k)) for k in range(20)}
+    assert len(links) < 50
+
+
 def test_short_lines_go_only_if_they_are_the_same(spark):
     rows = [(1, "Read more\n\n* * *\n---"), (2, "read more!\n\nRead less\n* * *\n\n***"), (3, "Read on\n---")]
     left = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

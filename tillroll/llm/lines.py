@@ -29,65 +29,99 @@ MIN_WORDS = 5  # a shorter line says too little to tell a changed copy from a co
 SIMILARITY = 0.8
 RUNS = 12  # runs of three words by which a line meets others
 LONG = 80  # words from which a line has a SimHash; shorter ones are told apart by their odd words
-# Of 128 SimHash bits, a fifth of the words changed flips 38 on average (deviation 5), and unlike lines differ in 64.
-MOST_BITS = 54
-MARKS = ["odd_low", "odd_high", "simhash_low", "simhash_high"]
+# A fifth of the words changed flips 29.5 % of the SimHash bits on average, and unlike lines differ in 40 to 50 %.
+# With few bits, chance alone would tie most long lines of a language into one group.
+FLIPPED = 0.295
+ODD = [f"odd_{k}" for k in range(4)]
+HASHES = [f"simhash_{k}" for k in range(4)]
+MARKS = [*ODD, *HASHES]
 BUCKET_ROWS = 50_000  # larger groups are compared in blocks
 _ONE = np.uint64(1)
-_THREE_BITS = np.array([(n & 1) | (n & 2) << 20 | (n & 4) << 40 for n in range(8)], np.uint64)  # 21 bits apart
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()  # one a byte
 
 
-def simhash(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def simhash(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """For each run of word hashes between ``bounds`` (none empty), each bit's majority among its word pairs.
 
-    Frequent words alone would make most long lines of a language alike.
+    Frequent words alone would make most long lines of a language alike. A row has ``size`` times 64 bits.
     """
-    starts, counts = bounds[:-1], np.diff(bounds)
+    counts = np.diff(bounds)
     following = np.append(words[1:], _ONE)
     following[bounds[1:] - 1] = _ONE
-    words = mix(words + following * np.uint64(0x9E3779B97F4A7C15))
-    result = np.zeros(len(counts), np.uint64)
-    for first in range(0, 64, 3):  # the votes of three bits are counted in one number
-        three = _THREE_BITS[((words >> np.uint64(first)) & np.uint64(7)).astype(np.intp)]
-        votes = np.add.reduceat(three, starts)
-        for bit in range(first, min(first + 3, 64)):
-            own = (votes >> np.uint64(21 * (bit - first)) & np.uint64((1 << 21) - 1)).astype(np.int64)
-            result |= (2 * own > counts).astype(np.uint64) << np.uint64(bit)
+    pairs = mix(words + following * np.uint64(0x9E3779B97F4A7C15))
+    # The votes of eight bits are counted in the bytes of one number, so at most 255 pairs at a time.
+    parts = -(-counts // 255)
+    first = np.cumsum(parts) - parts
+    starts = np.repeat(bounds[:-1], parts) + 255 * (np.arange(parts.sum()) - np.repeat(first, parts))
+    result = np.zeros((len(counts), 8 * size), np.uint8)
+    for k in range(size):
+        each = (mix(pairs + np.uint64(k)) if k else pairs).view(np.uint8).reshape(-1, 8)
+        for byte in range(8):
+            votes = np.add.reduceat(_BITS[each[:, byte]], starts).view(np.uint8).reshape(-1, 8)
+            votes = np.add.reduceat(votes, first, axis=0, dtype=np.int64)
+            result[:, 8 * k + byte] = np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little")[:, 0]
+    return result.view(np.uint64)
+
+
+def odd_words(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """``size`` times 64 bits for each run of word hashes: every word flips one, so a replaced word changes two at most."""
+    counts = np.diff(bounds)
+    result = np.zeros((len(counts), size), np.uint64)
+    places = np.repeat(np.arange(len(counts)), counts), ((words >> np.uint64(6)) % np.uint64(size)).astype(np.intp)
+    np.bitwise_xor.at(result, places, _ONE << (words & np.uint64(63)))
     return result
 
 
-def odd_words(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """128 bits for each run of word hashes: every word flips one, so a replaced word changes two at most."""
-    bits, high = _ONE << (words & np.uint64(63)), (words >> np.uint64(6) & _ONE).astype(bool)
-    zero = np.uint64(0)
-    return tuple(np.bitwise_xor.reduceat(np.where(own, bits, zero), bounds[:-1]) for own in (~high, high))
+def _smallest(runs: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))[: len(runs)]
+    runs, owner = runs[new], owner[new]
+    kept = np.arange(len(runs)) - np.searchsorted(owner, owner) < RUNS
+    return runs[kept], owner[kept]
 
 
 def smallest_runs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The RUNS smallest hashes of three words in a row of each line, and where each line's hashes begin."""
     runs, starts = shingles(words, bounds, 3)
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
+    sizes = np.diff(starts)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
     five = np.flatnonzero(np.diff(bounds) == 5)  # with the middle word replaced, only the pairs around it are left
     around = np.zeros(len(five), np.uint64)
     for place in (0, 1, 3, 4):
         around = mix(around * np.uint64(31) + words[bounds[five] + place])
-    runs, owner = np.concatenate([runs, around]), np.concatenate([owner, five])
-    order = np.lexsort((runs, owner))
-    runs, owner = runs[order], owner[order]
-    new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))
-    runs, owner = runs[new], owner[new]
-    kept = np.arange(len(runs)) - np.searchsorted(owner, owner) < RUNS
-    return runs[kept], np.searchsorted(owner[kept], np.arange(len(bounds)))
+    # Of many runs only the small ones are sorted, unless a line repeats itself so much that too few are left.
+    many = sizes > 4 * RUNS
+    limits = np.where(many, 2.0**63 * np.minimum(8 * RUNS / np.maximum(sizes, 1), 1), 0).astype(np.uint64)
+    small = ~many[owner] | (runs < limits[owner])
+    found, lines = _smallest(np.concatenate([runs[small], around]), np.concatenate([owner[small], five]))
+    lacking = many & (np.bincount(lines, minlength=len(sizes)) < RUNS)
+    if lacking.any():
+        again, kept = lacking[owner], ~lacking[lines]
+        more = _smallest(runs[again], owner[again])
+        found, lines = np.concatenate([found[kept], more[0]]), np.concatenate([lines[kept], more[1]])
+        order = np.argsort(lines, kind="stable")
+        found, lines = found[order], lines[order]
+    return found, np.searchsorted(lines, np.arange(len(bounds)))
+
+
+def numbered_runs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of three words, where a run that a line repeats has another hash each time."""
+    runs, starts = shingles(words, bounds, 3)
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    runs = runs[np.lexsort((runs, owner))]
+    place = np.arange(len(runs))
+    new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))[: len(runs)]
+    return mix(runs + (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)), starts
 
 
-def _marks(words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+def _hashes_of_long(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     counts = np.diff(bounds)
     long = counts >= LONG
-    low, high = np.zeros(len(counts), np.uint64), np.zeros(len(counts), np.uint64)
+    result = np.zeros((len(counts), size), np.uint64)
     if long.any():
-        own, edges = words[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
-        low[long], high[long] = simhash(own, edges), simhash(mix(own + _ONE), edges)
-    return [*odd_words(words, bounds), low, high]
+        result[long] = simhash(words[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])]), size)
+    return result
 
 
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +148,7 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         long = counts >= MIN_WORDS
         if long.any():
             words, bounds = words[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
-            marks[:, long] = _marks(words, bounds)
+            marks[:, long] = np.hstack([odd_words(words, bounds, len(ODD)), _hashes_of_long(words, bounds, len(HASHES))]).T
             runs, starts = smallest_runs(words, bounds)
             sizes[long] = np.diff(starts)
         starts = np.concatenate([[0], np.cumsum(sizes[kept])])
@@ -135,17 +169,26 @@ def most_edits(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray:
     return np.floor((1 - SIMILARITY) * np.maximum(a, b) + 1e-9)
 
 
+def _flipped(marks: np.ndarray, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(marks[a] ^ marks[b]).sum(-1, dtype=np.int64)
+
+
+def _like(hashes: np.ndarray, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+    """Whether so few SimHash bits differ as in similar lines, with four standard deviations to spare."""
+    bits = 64 * hashes.shape[1]
+    return _flipped(hashes, a, b) <= FLIPPED * bits + 4 * (FLIPPED * (1 - FLIPPED) * bits) ** 0.5
+
+
 def _close_marks(table: pa.Table) -> pa.Table | None:
     units, lines = table.column("unit").to_numpy(), table.column("line").to_numpy()
     counts = table.column("words").to_numpy()
-    odd_low, odd_high, hash_low, hash_high = (table.column(mark).to_numpy().view(np.uint64) for mark in MARKS)
+    odd, hashes = (np.stack([table.column(mark).to_numpy().view(np.uint64) for mark in marks], 1) for marks in (ODD, HASHES))
 
     def close(a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
         edits = most_edits(counts[a], counts[b])
-        odd = np.bitwise_count(odd_low[a] ^ odd_low[b]) + np.bitwise_count(odd_high[a] ^ odd_high[b])
-        bits = np.bitwise_count(hash_low[a] ^ hash_low[b]) + np.bitwise_count(hash_high[a] ^ hash_high[b])
         short = np.minimum(counts[a], counts[b]) < LONG
-        return (abs(counts[a] - counts[b]) <= edits) & (odd <= 2 * edits) & (short | (bits <= MOST_BITS))
+        near = (abs(counts[a] - counts[b]) <= edits) & (_flipped(odd, a, b) <= 2 * edits)
+        return near & (short | _like(hashes, a, b))
 
     starts = np.flatnonzero(np.diff(units, prepend=units[0] - 1))
     sizes = np.diff(starts, append=len(units))
@@ -202,27 +245,37 @@ def _verified(table: pa.Table) -> pa.Table | None:
     units, lines = table.column("unit").to_numpy(), table.column("line").to_numpy()
     words, bounds = table_word_hashes(table)
     counts = np.diff(bounds)
-    odd = np.zeros((len(lines), 16), np.uint64)  # like odd_words, but with room for longer lines
-    places = np.repeat(np.arange(len(lines)), counts), (words >> np.uint64(6) & np.uint64(15)).astype(np.intp)
-    np.bitwise_xor.at(odd, places, _ONE << (words & np.uint64(63)))
+    odd = odd_words(words, bounds, 16)  # more than in the marks: room for longer lines
+    hashes = _hashes_of_long(words, bounds, len(HASHES))
+    runs, run_bounds = numbered_runs(words, bounds)
     starts = np.flatnonzero(np.diff(units, prepend=units[0] - 1))
     found = []
     for start, end in zip(starts, [*starts[1:], len(units)]):
         rows = start + np.unique(lines[start:end], return_index=True)[1]
-        own_counts, own_odd = counts[rows], odd[rows]
+        own_counts, own_odd, own_hashes = counts[rows], odd[rows], hashes[rows]
 
         def text(row: int, rows=rows) -> list[int]:
             """A line's words, only now as Python numbers, which take five times the room."""
             return words[bounds[rows[row]] : bounds[rows[row] + 1]].tolist()
 
-        def similar(row: int, others: np.ndarray, text=text, counts=own_counts, odd=own_odd) -> np.ndarray:
+        def runs_of(row: int, rows=rows) -> list[int]:
+            return runs[run_bounds[rows[row]] : run_bounds[rows[row] + 1]].tolist()
+
+        def similar(
+            row: int, others: np.ndarray, text=text, runs_of=runs_of, counts=own_counts, odd=own_odd, hashes=own_hashes
+        ) -> np.ndarray:
             edits = most_edits(counts[row], counts[others])
             result = abs(counts[others] - counts[row]) <= edits
-            result[result] = np.bitwise_count(odd[others[result]] ^ odd[row]).sum(1) <= 2 * edits[result]
+            if counts[row] >= LONG:
+                result[result] = (counts[others[result]] < LONG) | _like(hashes, row, others[result])
+            result[result] = _flipped(odd, row, others[result]) <= 2 * edits[result]
             left = np.flatnonzero(result).tolist()
-            own = text(row) if left else []
+            if left:
+                own, own_runs = text(row), set(runs_of(row))
             for k in left:
-                result[k] = edit_distance(own, text(others[k])) <= edits[k]
+                # An edit breaks three runs of three words at most, which is quicker to count than the edits.
+                broken = len(own_runs.difference(runs_of(others[k])))
+                result[k] = broken <= 3 * edits[k] and edit_distance(own, text(others[k])) <= edits[k]
             return result
 
         roots = spread_from(similar, len(rows))
