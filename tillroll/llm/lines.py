@@ -170,7 +170,7 @@ def most_edits(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray:
 
 
 def _flipped(marks: np.ndarray, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(marks[a] ^ marks[b]).sum(-1, dtype=np.int64)
+    return np.bitwise_count(marks[a] ^ marks[b]) @ np.ones(marks.shape[1], np.int16)
 
 
 def _like(hashes: np.ndarray, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
@@ -186,9 +186,14 @@ def _close_marks(table: pa.Table) -> pa.Table | None:
 
     def close(a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
         edits = most_edits(counts[a], counts[b])
-        short = np.minimum(counts[a], counts[b]) < LONG
-        near = (abs(counts[a] - counts[b]) <= edits) & (_flipped(odd, a, b) <= 2 * edits)
-        return near & (short | _like(hashes, a, b))
+        near = abs(counts[a] - counts[b]) <= edits
+        left = np.flatnonzero(near)  # only these are worth a look at the next marks
+        one = a if np.ndim(a) == 0 else a[left]
+        near[left] = _flipped(odd, one, b[left]) <= 2 * edits[left]
+        left = np.flatnonzero(near & (np.minimum(counts[a], counts[b]) >= LONG))
+        if len(left):
+            near[left] = _like(hashes, a if np.ndim(a) == 0 else a[left], b[left])
+        return near
 
     starts = np.flatnonzero(np.diff(units, prepend=units[0] - 1))
     sizes = np.diff(starts, append=len(units))
