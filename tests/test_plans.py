@@ -1,10 +1,11 @@
 """The physical plans keep the shapes that make the jobs scale."""
 
 import datetime as dt
+import re
 
-from tillroll.catalog import columns, quality, raw_events, reports
+from tillroll.catalog import columns, fee_codes, jobs, quality, raw_events, reports
 from tillroll.operators import dedup_latest
-from tillroll.plans import marts, staging
+from tillroll.plans import customers, marts, mining, staging
 from tillroll.sources import read_raw_events
 
 
@@ -46,3 +47,11 @@ def test_branches_share_one_deduplication(spark, small_tables):
     for query in (quality.quality_suite, quality.check_relationships, quality.quality_profile, reports.daily_sales_totals, reports.fee_share_by_month):
         read = query(spark, small_tables).inputFiles()
         assert read and not any("raw_events" in name for name in read)  # all branches start from stored rows
+
+
+def test_offers_to_customers_are_not_exchanged(spark, small_tables):
+    lines = marts.fct_order_lines(staging.stg_events(raw_events(spark, small_tables)))
+    plan = plan_of(customers.recommend_products(lines, fee_codes(spark, small_tables)))
+    offers = plan.partition("WindowGroupLimit")[2]
+    assert "Generate explode" in offers
+    assert not re.search(r"Exchange hashpartitioning\(customer_id#\w+, stock_code#", offers)

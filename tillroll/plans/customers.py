@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_start
@@ -12,6 +13,8 @@ from ..operators import top_n_per_group
 from .mining import similar_products
 from .reports import non_fee_lines
 
+OFFERS_PER_TASK = 4_000_000  # rows that one task sums up to recommend products
+
 
 def match_returns(lines: DataFrame) -> DataFrame:
     """Every returned line with the purchase that it most likely reverses.
@@ -147,7 +150,9 @@ def recommend_products(
     bought (``similar_products``).  Products bought before never come up.
 
     Whoever bought k products has n others among the k + n most popular ones, so these and the similar products
-    are all that needs a score; customers are never paired with the whole catalogue.
+    are all that needs a score; customers are never paired with the whole catalogue.  A customer's purchases come
+    together before they are spread out to these offers, which are summed where they arise and never exchanged.  So
+    only tables of one row per product are sent to all tasks.
     """
     known = F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull() & (F.col("quantity") > 0)
     bought = non_fee_lines(lines.where(known), fee_codes).select("customer_id", "stock_code", "invoice_date")
@@ -159,14 +164,34 @@ def recommend_products(
     before = bought.where(F.col("first") < cut_off).select("customer_id", "stock_code").checkpoint()
     popular = popular_products(before).checkpoint()
 
-    counts = before.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("codes"))
-    places = counts.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("codes") + n)).alias("place"))
-    common = places.join(popular, "place").select("customer_id", "stock_code", F.lit(0.0).alias("similarity"))
-    alike = before.join(similar_products(before, 2 * n), "stock_code")
-    alike = alike.select("customer_id", F.col("similar_code").alias("stock_code"), "similarity")
-    offered = common.unionByName(alike).groupBy("customer_id", "stock_code").agg(F.sum("similarity").alias("similarity"))
-    offered = offered.join(before, ["customer_id", "stock_code"], "left_anti").join(counts, "customer_id")
-    scored = offered.join(popular, "stock_code").select(
+    numbers = popular.select("stock_code", "place")
+    others = numbers.select(F.col("stock_code").alias("similar_code"), F.col("place").alias("other"))
+    similar = similar_products(before, 2 * n).join(numbers, "stock_code").join(others, "similar_code")
+    alike = F.collect_list(F.struct(F.col("other").alias("place"), "similarity", F.lit(False).alias("owned")))
+    similar = similar.groupBy("place").agg(alike.alias("alike"))
+
+    tasks = math.ceil(before.count() * (2 * n + 2) / OFFERS_PER_TASK) or 1
+    own = before.join(F.broadcast(numbers), "stock_code").select("customer_id", "place").repartition(tasks, "customer_id")
+    customer = Window.partitionBy("customer_id")
+    own = own.select(
+        "*",
+        F.count(F.lit(1)).over(customer).cast("int").alias("codes"),
+        F.row_number().over(customer.orderBy("place")).alias("k"),
+    ).join(F.broadcast(similar), "place", "left")
+
+    def offer(place: Column, owned: bool) -> Column:
+        return F.struct(place.alias("place"), F.lit(0.0).alias("similarity"), F.lit(owned).alias("owned"))
+
+    # The k-th purchase offers the k-th most popular product, and the last one n more.
+    common = F.sequence("k", F.when(F.col("k") == F.col("codes"), F.col("k") + n).otherwise(F.col("k")))
+    none = F.array().cast(similar.schema["alike"].dataType)
+    offers = F.concat(
+        F.array(offer(F.col("place"), True)), F.transform(common, lambda place: offer(place, False)), F.coalesce("alike", none)
+    )
+    offered = own.select("customer_id", "codes", F.explode(offers).alias("offer")).groupBy("customer_id", "codes", "offer.place").agg(
+        F.sum("offer.similarity").alias("similarity"), F.bool_or("offer.owned").alias("owned")
+    )
+    scored = offered.where(~F.col("owned")).join(F.broadcast(popular), "place").select(
         "customer_id", "stock_code", (F.col("buyers") * (1 + F.col("similarity") / F.col("codes"))).alias("score")
     )
     best = top_n_per_group(scored, ["customer_id"], [F.col("score").desc(), F.col("stock_code")], n, "rank")
