@@ -49,6 +49,11 @@ def test_branches_share_one_deduplication(spark, small_tables):
         assert read and not any("raw_events" in name for name in read)  # all branches start from stored rows
 
 
+def test_returns_are_matched_on_stored_rows(spark, small_tables):
+    read = reports.match_returns(spark, small_tables).inputFiles()
+    assert read and not any("raw_events" in name for name in read)
+
+
 def test_offers_to_customers_are_not_exchanged(spark, small_tables):
     lines = marts.fct_order_lines(staging.stg_events(raw_events(spark, small_tables)))
     plan = plan_of(customers.recommend_products(lines, fee_codes(spark, small_tables)))

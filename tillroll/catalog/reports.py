@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.time import utc_now
 from ..plans import customers, history, ingest, marts, reports, staging
 from . import fee_codes, landing_rows, raw_events
-from .models import stg_events
+from .models import staged_columns, stg_events
 
 # Example invoice day for the load report.
 EXAMPLE_LOAD_DAY = dt.date(2023, 12, 5)
@@ -83,7 +83,7 @@ def load_row_counts(spark: SparkSession, tables: str, day: dt.date = EXAMPLE_LOA
 
 
 def match_returns(spark: SparkSession, tables: str) -> DataFrame:
-    return customers.match_returns(marts.fct_order_lines(_stg(spark, tables)))
+    return customers.match_returns(marts.fct_order_lines(staged_columns(spark, tables)))
 
 
 def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:

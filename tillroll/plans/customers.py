@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import month_start
 from ..operators import top_n_per_group
+from ..sources.tables import intermediate
 from .mining import similar_products
 from .reports import non_fee_lines
 
@@ -33,7 +34,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
     events = known.select(*keys, "invoice_no", "invoice_date", "quantity", purchase.alias("purchase"), month_start().alias("month"))
     # Only products that a customer returned matter.
     returned = events.where("quantity < 0").select(*keys).distinct()
-    events = events.join(returned, keys, "left_semi")
+    events = intermediate(events.join(returned, keys, "left_semi"), "returned-products")
     months = events.groupBy(*keys, "month").agg(F.max("purchase").alias("latest"))
     before = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     months = months.select(*keys, "month", F.max("latest").over(before).alias("carried"))
