@@ -54,6 +54,12 @@ def test_returns_are_matched_on_stored_rows(spark, small_tables):
     assert read and not any("raw_events" in name for name in read)
 
 
+def test_reports_store_no_event_ids(spark, small_tables):
+    for query in (quality.quality_suite,):
+        files = [name for name in query(spark, small_tables).inputFiles() if "fee_codes" not in name]
+        assert files and "event_id" not in spark.read.parquet(*files).columns
+
+
 def test_offers_to_customers_are_not_exchanged(spark, small_tables):
     lines = marts.fct_order_lines(staging.stg_events(raw_events(spark, small_tables)))
     plan = plan_of(customers.recommend_products(lines, fee_codes(spark, small_tables)))
