@@ -58,7 +58,7 @@ def product_description_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_sales_totals(spark: SparkSession, tables: str) -> DataFrame:
-    stg = stg_events(spark, tables)
+    stg = staged_columns(spark, tables)
     return reports.daily_sales_totals(marts.fct_orders(stg), marts.fct_order_lines(stg))
 
 
