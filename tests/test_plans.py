@@ -49,6 +49,10 @@ def test_branches_share_one_deduplication(spark, small_tables):
         assert read and not any("raw_events" in name for name in read)  # all branches start from stored rows
 
 
+def test_late_reloads_are_found_after_one_exchange(spark, small_tables):
+    assert plan_of(reports.late_reload_report(spark, small_tables)).count("Exchange hashpartitioning") == 1
+
+
 def test_returns_are_matched_on_stored_rows(spark, small_tables):
     read = reports.match_returns(spark, small_tables).inputFiles()
     assert read and not any("raw_events" in name for name in read)

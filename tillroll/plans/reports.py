@@ -215,22 +215,24 @@ def _changed(a: Column, b: Column, name: str) -> Column:
 def late_reload_report(raw: DataFrame) -> DataFrame:
     """Keys reloaded by a later batch whose winning version changed value.
 
-    The latest row of each (key, batch) is found by an aggregate; the two
-    latest batches per key come from a top-2 window that is cut map-side;
-    the earliest batch comes from a second aggregate and is joined on the
-    key with NULL-safe equality.
+    Rows are exchanged once, by invoice: everything that follows looks at one
+    key at a time.  The latest row of each (key, batch) is found by an
+    aggregate, and beside a key's latest batch stand the one before it and
+    the time of the first.
     """
     version = F.struct("source_file", "source_row_number", "quantity", "unit_price", "description")
-    per_batch = raw.groupBy(*BUSINESS_KEY, "ingested_at").agg(F.max(version).alias("v"))
-    order = [F.col("ingested_at").desc_nulls_last()]
-    top2 = top_n_per_group(per_batch, BUSINESS_KEY, order, n=2, rank_col="__rank")
-    pair = top2.groupBy(*BUSINESS_KEY).agg(
-        F.max(F.when(F.col("__rank") == 1, F.struct("ingested_at", "v"))).alias("win"),
-        F.max(F.when(F.col("__rank") == 2, F.struct("ingested_at", "v"))).alias("prev"),
-    ).where(F.col("prev").isNotNull())
-    firsts = per_batch.groupBy(*BUSINESS_KEY).agg(F.min("ingested_at").alias("first_ingested_at"))
-    cond = [pair[k].eqNullSafe(firsts[k]) for k in BUSINESS_KEY]
-    joined = pair.join(firsts, cond, "inner").select(*[pair[k] for k in BUSINESS_KEY], "win", "prev", "first_ingested_at")
+    rows = raw.select(*BUSINESS_KEY, "ingested_at", version.alias("v")).repartition(*INVOICE)
+    per_batch = rows.groupBy(*BUSINESS_KEY, "ingested_at").agg(F.max("v").alias("v"))
+    key = Window.partitionBy(*BUSINESS_KEY)
+    latest_first = key.orderBy(F.col("ingested_at").desc_nulls_last())
+    batch = F.struct("ingested_at", "v")
+    joined = per_batch.select(
+        *BUSINESS_KEY,
+        F.row_number().over(latest_first).alias("__rank"),
+        batch.alias("win"),
+        F.lead(batch).over(latest_first).alias("prev"),
+        F.min("ingested_at").over(key).alias("first_ingested_at"),
+    ).where((F.col("__rank") == 1) & F.col("prev").isNotNull())
     win, prev = F.col("win.v"), F.col("prev.v")
     changed = F.concat_ws(
         ",",
