@@ -59,7 +59,7 @@ def test_returns_are_matched_on_stored_rows(spark, small_tables):
 
 
 def test_reports_store_no_event_ids(spark, small_tables):
-    for query in (reports.daily_sales_totals, quality.check_relationships, quality.quality_suite):
+    for query in (reports.daily_sales_totals, reports.fee_share_by_month, quality.check_relationships, quality.quality_suite):
         files = [name for name in query(spark, small_tables).inputFiles() if "fee_codes" not in name]
         assert files and "event_id" not in spark.read.parquet(*files).columns
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.time import utc_now
 from ..plans import customers, history, ingest, marts, reports, staging
 from . import fee_codes, landing_rows, raw_events
-from .models import staged_columns, stg_events
+from .models import staged_columns
 
 # Example invoice day for the load report.
 EXAMPLE_LOAD_DAY = dt.date(2023, 12, 5)
@@ -37,7 +37,7 @@ def returns_by_product(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fee_share_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    lines = marts.fct_order_lines(stg_events(spark, tables))
+    lines = marts.fct_order_lines(staged_columns(spark, tables))
     return reports.fee_share_by_month(lines, fee_codes(spark, tables))
 
 
