@@ -64,6 +64,15 @@ def test_reports_store_no_event_ids(spark, small_tables):
         assert files and "event_id" not in spark.read.parquet(*files).columns
 
 
+def test_filling_the_raw_table_writes_one_file_a_load_date(spark, small_tables, scratch):
+    raw = raw_events(spark, small_tables)
+    raw.repartition(4).write.parquet(f"{scratch}/raw_events.parquet")
+    before = {table.name for table in spark.catalog.listTables()}
+    jobs.raw_table_create(spark, scratch)
+    (name,) = {table.name for table in spark.catalog.listTables()} - before
+    assert len(spark.table(name).inputFiles()) == raw.select("load_date").distinct().count()
+
+
 def test_offers_to_customers_are_not_exchanged(spark, small_tables):
     lines = marts.fct_order_lines(staging.stg_events(raw_events(spark, small_tables)))
     plan = plan_of(customers.recommend_products(lines, fee_codes(spark, small_tables)))
