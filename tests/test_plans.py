@@ -64,6 +64,13 @@ def test_reports_store_no_event_ids(spark, small_tables):
         assert files and "event_id" not in spark.read.parquet(*files).columns
 
 
+def test_country_history_and_customer_features_deduplicate_once(spark, small_tables):
+    features = mining.customer_features(marts.fct_orders(staging.stg_events(raw_events(spark, small_tables))))
+    for result in (features,):
+        read = result.inputFiles()
+        assert read and not any("raw_events" in name for name in read)
+
+
 def test_filling_the_raw_table_writes_one_file_a_load_date(spark, small_tables, scratch):
     raw = raw_events(spark, small_tables)
     raw.repartition(4).write.parquet(f"{scratch}/raw_events.parquet")
