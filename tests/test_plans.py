@@ -66,7 +66,7 @@ def test_reports_store_no_event_ids(spark, small_tables):
 
 def test_country_history_and_customer_features_deduplicate_once(spark, small_tables):
     features = mining.customer_features(marts.fct_orders(staging.stg_events(raw_events(spark, small_tables))))
-    for result in (features,):
+    for result in (reports.customer_country_history(spark, small_tables), features):
         read = result.inputFiles()
         assert read and not any("raw_events" in name for name in read)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import event_date, month_start
 from ..operators import top_n_per_group
 from ..schemas import BUSINESS_KEY, INVOICE, RAW_COLUMNS
+from ..sources.tables import intermediate
 
 
 def lines_with_country(stg: DataFrame) -> DataFrame:
@@ -118,8 +119,9 @@ def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
 def customer_country_history(stg: DataFrame) -> DataFrame:
     """Customer country as validity intervals, a new version at each change of country.
 
-    Repeated (customer, time, country) rows are collapsed first; a run of
-    equal rows never starts a version.  A customer's points are ordered
+    Repeated (customer, time, country) rows are collapsed first, and stored
+    since several steps read them; a run of equal rows never starts a
+    version.  A customer's points are ordered
     within hourly buckets (``partitionBy(customer, hour)``), so a customer
     holding a large share of all lines is spread over as many tasks as it
     has hours instead of one.  What crosses a bucket edge is carried by
@@ -129,14 +131,9 @@ def customer_country_history(stg: DataFrame) -> DataFrame:
     summaries are ordered per customer, and they number at most the
     hours the data spans.
     """
-    points = (
-        stg.where(
-            F.col("customer_id").isNotNull() & F.col("country").isNotNull() & F.col("invoice_date").isNotNull()
-        )
-        .select("customer_id", "invoice_date", "country")
-        .distinct()
-        .withColumn("__hour", F.date_trunc("hour", F.col("invoice_date")))
-    )
+    known = F.col("customer_id").isNotNull() & F.col("country").isNotNull() & F.col("invoice_date").isNotNull()
+    points = intermediate(stg.where(known).select("customer_id", "invoice_date", "country").distinct(), "country-points")
+    points = points.withColumn("__hour", F.date_trunc("hour", F.col("invoice_date")))
     in_hour = Window.partitionBy("customer_id", "__hour").orderBy("invoice_date", "country")
     by_hour = Window.partitionBy("customer_id").orderBy("__hour")
     last_of_hour = points.groupBy("customer_id", "__hour").agg(
