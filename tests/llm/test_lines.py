@@ -75,6 +75,21 @@ def test_chance_does_not_tie_unlike_long_lines_together():
     assert len(links) < 50
 
 
+def test_copies_of_a_line_carry_its_runs_only_once():
+    texts = [f"{FIRST}\n{FIRST}", f"{FIRST.upper()}!\nYes."] * 50
+    keys = list(range(len(texts)))
+    hashed = pa.Table.from_batches(lines._line_hashes([pa.record_batch({"doc_id": keys, "key": keys, "text": texts})]))
+    assert hashed.num_rows == 200
+    assert sorted(map(len, hashed["runs"].to_pylist()))[-2:] == [0, 10]
+
+
+def test_changed_copies_of_a_common_line_go(spark):
+    changed = FIRST.replace("brown", "red")
+    rows = [(k, changed if k % 7 == 3 else FIRST) for k in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    assert [tuple(row) for row in drop_repeated_lines(frame).collect()] == [(0, FIRST)]
+
+
 def test_short_lines_go_only_if_they_are_the_same(spark):
     rows = [(1, "Read more\n\n* * *\n---"), (2, "read more!\n\nRead less\n* * *\n\n***"), (3, "Read on\n---")]
     left = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -73,7 +73,9 @@ def odd_words(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
 
 
 def _smallest(runs: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((runs, owner))
+    # One number holds a run's line and first bits, as many as there is room for, so one quick sort does.
+    bits = np.uint64(int(owner.max(initial=0)).bit_length())
+    order = np.argsort(owner.astype(np.uint64) << (np.uint64(64) - bits) | runs >> bits if bits else runs)
     runs, owner = runs[order], owner[order]
     new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))[: len(runs)]
     runs, owner = runs[new], owner[new]
@@ -145,7 +147,9 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.repeat(np.arange(len(per_text)), per_text)
         position = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         marks, sizes, runs = np.zeros((len(MARKS), len(counts)), np.uint64), np.zeros(len(counts), np.int64), []
-        long = counts >= MIN_WORDS
+        new = np.zeros(len(counts), bool)  # a repeated line needs its marks and runs only once
+        new[worded[np.unique(line[worded], return_index=True)[1]]] = True
+        long = new & (counts >= MIN_WORDS)
         if long.any():
             words, bounds = words[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
             marks[:, long] = np.hstack([odd_words(words, bounds, len(ODD)), _hashes_of_long(words, bounds, len(HASHES))]).T
@@ -296,19 +300,24 @@ def _document_key() -> Column:
 
 def _similar_lines(places: DataFrame, rows: DataFrame) -> DataFrame:
     """``line`` and ``component`` for lines that belong to a group of different lines."""
-    own = [F.first(name).alias(name) for name in ("words", *MARKS, "runs")]
-    lines = places.where(F.col("words") >= MIN_WORDS)
-    lines = written(lines.groupBy("line").agg(*own, F.min(F.struct("key", "position")).alias("at")), "lines")
-    met = lines.select("line", F.explode("runs").alias("bucket"))
-    met = met.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
-    met = met.join(lines.select("line", "words", *MARKS), "line")
-    met = in_blocks(met, "bucket", F.col("size"), "line", BUCKET_ROWS).select("unit", "line", "words", *MARKS)
+    marked = places.where(F.size("runs") > 0)
+    bucket = Window.partitionBy("bucket")
+    met = marked.select("line", F.explode("runs").alias("bucket"))
+    # A line has one row for each batch that holds it, so most rows that are alone go first, which is quick.
+    met = met.withColumn("rows", F.count("*").over(bucket)).where("rows > 1").select("bucket", "line").distinct()
+    # Copies share most of their runs, so many buckets hold the same lines; one of these is enough.
+    met = met.select("line", F.count("*").over(bucket).alias("size"), F.bit_xor(F.xxhash64("line")).over(bucket).alias("lines"))
+    met = met.where("size > 1").repartition("line").distinct()
+    met = met.join(marked.select("line", "words", *MARKS).repartition("line").dropDuplicates(["line"]), "line")
+    met = in_blocks(met, "lines", F.col("size"), "line", BUCKET_ROWS).select("unit", "line", "words", *MARKS)
     groups = connected_components(map_groups(met, "unit", _close_marks, "a long, b long"))
 
     members = groups.union(groups.select("component", "component").distinct())
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    members = members.join(sizes, "component").withColumnRenamed("node", "line").join(lines.select("line", "at.*"), "line")
-    # Each line's text comes from the one document that is named for it.
+    members = members.join(sizes, "component").withColumnRenamed("node", "line")
+    # Each line's text comes from one of the documents that hold it.
+    members = places.select("line", "key", "position").join(members, "line").groupBy("line", "component", "size")
+    members = members.agg(F.min(F.struct("key", "position")).alias("at")).select("line", "component", "size", "at.*")
     wanted = members.groupBy("key").agg(F.collect_list(F.struct("position", "line", "component", "size")).alias("wanted"))
     texts = rows.join(wanted, "key").select(F.split("text", "\n").alias("texts"), F.explode("wanted").alias("at"))
     texts = texts.select("at.line", "at.component", "at.size", F.get("texts", F.col("at.position")).alias("text"))

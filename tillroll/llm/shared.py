@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import new_work_folder
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Later steps then start from stored rows: nothing upstream runs again, and random values stay as
-    they were drawn even when an executor is lost.
+    they were drawn even when an executor is lost. Text takes less room with ``zstd``; hashes hardly do.
     """
     path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
