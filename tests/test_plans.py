@@ -64,6 +64,18 @@ def test_reports_store_no_event_ids(spark, small_tables):
         assert files and "event_id" not in spark.read.parquet(*files).columns
 
 
+def test_quality_profile_stores_only_what_it_counts(spark, small_tables):
+    stored = spark.read.parquet(*quality.quality_profile(spark, small_tables).inputFiles()).columns
+    assert not {"source_file", "ingested_at", "country", "unit_price"} & set(stored)
+
+
+def test_product_rows_are_not_sorted_before_they_are_reduced(spark, small_tables):
+    """The plan prints the last step first: rows are read, reduced by hashing, and only then exchanged and ranked."""
+    raw = raw_events(spark, small_tables)
+    later, exchange, first = plan_of(marts.dim_products(staging.stage_rows(raw))).rpartition("Exchange hashpartitioning")
+    assert exchange and "HashAggregate" in first and "Sort" not in first and "Window" in later
+
+
 def test_country_history_and_customer_features_deduplicate_once(spark, small_tables):
     features = mining.customer_features(marts.fct_orders(staging.stg_events(raw_events(spark, small_tables))))
     for result in (reports.customer_country_history(spark, small_tables), features):
