@@ -94,6 +94,16 @@ def test_staging_stream_equals_batch_staging_for_any_arrival_order(spark, scratc
     assert canon(staging.read_order_totals(spark, root)) == canon(marts.fct_orders(expected))
 
 
+def test_keys_of_a_batch_are_not_broadcast(spark):
+    raw = golden_raw(spark)
+    staged = batch_staging.stg_events(raw)
+    orders = staging.merge_orders(marts.fct_orders(staged), staged, staged)
+    for merged in (staging.merge_staging(staged, raw), orders):
+        merged.collect()
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_hourly_sales_drops_rows_beyond_the_lateness_limit(spark, scratch):
     folder = f"{scratch}/landing"
     a = dt.datetime(2023, 12, 11)
